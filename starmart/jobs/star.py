@@ -105,6 +105,20 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
+_BRIDGE = """bridge AS (
+  SELECT g.g AS media_member_group_key, a.media_member_key
+  FROM credited a JOIN credited b ON a.t = b.t AND a.p = b.p JOIN groups g ON g.t = a.t)"""
+
+
+def star_ctes() -> list[str]:
+    """Every CTE of the star, in dependency order, over tables named as the feeds.
+
+    Prefixing CTEs named ``title_basics`` and so on restricts the star to
+    chosen rows of each feed.
+    """
+    return [_TB, _DETAILS, _STARTS, _ENDS, _SERIES, _MEMBERS, _GROUPS, _TITLE_GROUPS, _FACT, _BRIDGE]
+
+
 MEDIA_DETAILS_DIM_SQL = _with(_TB, _DETAILS) + """
 SELECT CAST(media_details_sk AS BIGINT) AS media_details_sk, media_id, primary_title, original_title,
        media_type, genre FROM details"""
