@@ -5,7 +5,8 @@ Instead we range-partition on the full order, sort within each range, and
 number rows by their position in the range. The range boundaries come from a
 sample, so the ranged rows are written once (``materialize``) before counting
 them; every reader then sees the same numbering. A prefix sum over the
-per-range counts, one row per range, gives each range its first key.
+per-range counts, one row per range, gives each range its first key, exactly
+as ``RDD.zipWithIndex`` does.
 
 Rows that tie on every order column are interchangeable. The remaining columns
 break ties first, then a random salt, so that even one value holding a large
@@ -16,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -60,10 +61,20 @@ def range_number(df: DataFrame, order_by: Sequence[str], name: str = "ranked") -
 
 
 def range_starts(ranged: DataFrame) -> DataFrame:
-    """Rows before each range: one row per range, so always small."""
-    counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    upto = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return counts.select(_PART, (F.sum("_n").over(upto) - F.col("_n")).alias(_START))
+    """Rows before each range, one row per range.
+
+    As in ``RDD.zipWithIndex``, the per-range counts (one small row per range,
+    bounded by the partition count, not by the data) are summed on the driver
+    and shipped back as a broadcast table.
+    """
+    counts = sorted(
+        (r[_PART], r["_n"]) for r in ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n")).collect()
+    )
+    starts, total = [], 0
+    for part, n in counts:
+        starts.append((part, total))
+        total += n
+    return ranged.sparkSession.createDataFrame(starts, f"{_PART} int, {_START} long")
 
 
 def assign_keys(
