@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.session import local_frame
+
 # The six counters the star schema uses, one per keyed table.
 COUNTER_NAMES: tuple[str, ...] = (
     "media_details_starting_sk",
@@ -42,7 +44,7 @@ def counter_state(counters: DataFrame) -> DataFrame:
     value wins.
     """
     spark = counters.sparkSession
-    names = spark.createDataFrame([(n,) for n in COUNTER_NAMES], "stat_name string")
+    names = local_frame(spark, [(n,) for n in COUNTER_NAMES], "stat_name string")
     latest = counters.groupBy("stat_name").agg(F.max("sk_value").alias("sk_value"))
     return names.join(latest, "stat_name", "left").select(
         "stat_name", F.coalesce(F.col("sk_value").cast("long"), F.lit(DEFAULT_COUNTER).cast("long")).alias("before")
@@ -50,11 +52,21 @@ def counter_state(counters: DataFrame) -> DataFrame:
 
 
 def read_counters(counters: DataFrame | None) -> dict[str, int]:
-    """The six counters as plain integers; at most six rows reach the driver."""
+    """The six counters as plain integers.
+
+    Only rows named like one of the six reach the driver, so the transfer is
+    bounded by the counter names, not by the table.
+    """
+    values = {n: DEFAULT_COUNTER for n in COUNTER_NAMES}
     if counters is None:
-        return {n: DEFAULT_COUNTER for n in COUNTER_NAMES}
-    rows = counter_state(counters).collect()
-    return {r["stat_name"]: int(r["before"]) for r in rows}
+        return values
+    latest: dict[str, int] = {}
+    named = counters.where(F.col("stat_name").isin(*COUNTER_NAMES)).select("stat_name", "sk_value")
+    for row in named.collect():
+        if row["sk_value"] is not None:
+            latest[row["stat_name"]] = max(int(row["sk_value"]), latest.get(row["stat_name"], int(row["sk_value"])))
+    values.update(latest)
+    return values
 
 
 def apply_updates(state: DataFrame, updates: DataFrame) -> DataFrame:
@@ -69,7 +81,8 @@ def apply_updates(state: DataFrame, updates: DataFrame) -> DataFrame:
 
 def updates_frame(spark: SparkSession, updates: Mapping[str, int | None]) -> DataFrame:
     """A ``(stat_name, update)`` frame from a mapping of high-water marks."""
-    return spark.createDataFrame(
+    return local_frame(
+        spark,
         [(k, None if v is None else int(v)) for k, v in updates.items()],
         "stat_name string, update bigint",
     )
@@ -77,4 +90,4 @@ def updates_frame(spark: SparkSession, updates: Mapping[str, int | None]) -> Dat
 
 def counters_frame(spark: SparkSession, values: Mapping[str, int]) -> DataFrame:
     """A ``key_counters`` table from plain values."""
-    return spark.createDataFrame([(k, int(v)) for k, v in values.items()], "stat_name string, sk_value bigint")
+    return local_frame(spark, [(k, int(v)) for k, v in values.items()], "stat_name string, sk_value bigint")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from starmart.session import materialize
+from starmart.session import local_frame, materialize
 
 _PART = "_sm_range"
 _POS = "_sm_pos"
@@ -74,7 +74,7 @@ def range_starts(ranged: DataFrame) -> DataFrame:
     for part, n in counts:
         starts.append((part, total))
         total += n
-    return ranged.sparkSession.createDataFrame(starts, f"{_PART} int, {_START} long")
+    return local_frame(ranged.sparkSession, starts, f"{_PART} int, {_START} long")
 
 
 def assign_keys(

@@ -13,6 +13,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -56,3 +58,20 @@ def materialize(df: DataFrame, name: str = "table", work_dir: str | None = None)
     path = f"{folder}/{name}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def local_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small DataFrame of literal rows, built inside the JVM.
+
+    ``spark.createDataFrame(list)`` is backed by a Python RDD, so every task
+    that reads it starts a Python worker. Small control tables (counters,
+    per-range offsets, batch dates) are instead inlined as literals: no Python
+    process, and the optimizer sees their exact size.
+    """
+    fields = StructType.fromDDL(schema).fields
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))

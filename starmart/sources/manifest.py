@@ -27,6 +27,7 @@ from starmart.functions.paths import (
     uri_of,
 )
 from starmart.operators.lookup import broadcast_if_small
+from starmart.session import local_frame
 from starmart.sources.feeds import FEED_NAMES, FILE_PATH
 
 LEDGER_SCHEMA = "feed string, path string, old_key string, new_key string, new_path string"
@@ -112,7 +113,7 @@ def feed_readiness(manifest: DataFrame, ledger: DataFrame | None = None) -> Data
     spark = manifest.sparkSession
     files = manifest if ledger is None else manifest.join(ledger.select("path"), "path", "left_anti")
     counts = readable_pending_files(files).groupBy("feed").agg(F.count(F.lit(1)).alias("pending_files"))
-    names = spark.createDataFrame([(n,) for n in FEED_NAMES], "feed string")
+    names = local_frame(spark, [(n,) for n in FEED_NAMES], "feed string")
     per_feed = names.join(counts, "feed", "left").select(
         "feed", F.coalesce("pending_files", F.lit(0)).cast("long").alias("pending_files")
     )
@@ -129,7 +130,7 @@ def readiness_wait_time(manifest: DataFrame) -> DataFrame:
     """
     spark = manifest.sparkSession
     firsts = readable_pending_files(manifest).groupBy("feed").agg(F.min("last_modified").alias("first_at"))
-    names = spark.createDataFrame([(n,) for n in FEED_NAMES], "feed string")
+    names = local_frame(spark, [(n,) for n in FEED_NAMES], "feed string")
     per_feed = names.join(firsts, "feed", "left")
     return per_feed.agg(
         F.when(F.count("first_at") == len(FEED_NAMES), F.max("first_at")).alias("ready_at"),
@@ -186,4 +187,4 @@ def effective_keys(manifest: DataFrame) -> DataFrame:
 
 
 def empty_ledger(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], LEDGER_SCHEMA)
+    return local_frame(spark, [], LEDGER_SCHEMA)
