@@ -36,7 +36,9 @@ def _orderable(df: DataFrame, name: str) -> bool:
     return not isinstance(dtype, (ArrayType, MapType, StructType))
 
 
-def range_number(df: DataFrame, order_by: Sequence[str], name: str = "ranked") -> DataFrame:
+def range_number(
+    df: DataFrame, order_by: Sequence[str], name: str = "ranked", work_dir: str | None = None
+) -> DataFrame:
     """Materialise ``df`` range-partitioned and sorted, with each row's range and position.
 
     Adds ``_sm_range`` (range index, ascending with the order) and
@@ -57,7 +59,7 @@ def range_number(df: DataFrame, order_by: Sequence[str], name: str = "ranked") -
         )
         .drop(_SALT)
     )
-    return materialize(ranged, name)
+    return materialize(ranged, name, work_dir)
 
 
 def range_starts(ranged: DataFrame) -> DataFrame:
@@ -83,14 +85,16 @@ def assign_keys(
     key: str,
     offset: int | Column = 0,
     name: str | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Add ``key`` = offset + rank, ranks 1..n ascending by ``order_by``, NULLs first.
 
     Equivalent to ``row_number() over (order by …) + offset`` for any input
     partitioning, but runs on all ranges in parallel. The key is the first
-    column of the result.
+    column of the result. The ranged rows are written under ``work_dir``
+    (default: a new folder below ``spark.checkpoint.dir``).
     """
-    ranged = range_number(df, order_by, name or f"keys_{key}")
+    ranged = range_number(df, order_by, name or f"keys_{key}", work_dir)
     starts = range_starts(ranged)
     base = offset if isinstance(offset, Column) else F.lit(int(offset))
     keyed = ranged.join(F.broadcast(starts), _PART)
@@ -100,6 +104,34 @@ def assign_keys(
     )
 
 
+def assign_small_domain_keys(
+    df: DataFrame,
+    order_by: Sequence[str],
+    key: str,
+    offset: int,
+    max_values: int = 1_000,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """``assign_keys`` for a table of distinct values that is usually tiny (years, say).
+
+    At most ``max_values + 1`` rows are fetched; when that many exist the
+    general range-partitioned path takes over, so the driver never holds more
+    than the bound. Values are ordered ascending with NULLs first, as Spark
+    orders them, which for the integer and date columns this is meant for is
+    Python's order.
+    """
+    columns = list(order_by) + [c for c in df.columns if c not in order_by]
+    rows = df.select(*columns).limit(max_values + 1).collect()
+    if len(rows) > max_values:
+        return assign_keys(df, order_by, key, offset, work_dir=work_dir)
+    n = len(order_by)
+    rows.sort(key=lambda r: tuple((v is not None, v) for v in tuple(r)[:n]))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*columns).schema.fields)
+    keyed = [(int(offset) + i + 1, *tuple(r)) for i, r in enumerate(rows)]
+    out = local_frame(df.sparkSession, keyed, f"{key} bigint, {schema}")
+    return out.select(key, *df.columns)
+
+
 def assign_group_keys(
     df: DataFrame,
     group_by: Sequence[str],

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import prefix_columns
 from starmart.functions.runtime import runtime_hours, runtime_seconds, truncate_to_int
-from starmart.operators.keys import assign_keys
+from starmart.operators.keys import assign_keys, assign_small_domain_keys
 from starmart.operators.lookup import broadcast_if_small, default_unknown_key
 from starmart.sources.feeds import FEED_SCHEMAS, Feeds
 
@@ -67,11 +67,11 @@ def _declared(df: DataFrame, feed: str, batched: bool) -> DataFrame:
 # Dimensions
 
 
-def media_details_dim(basics: DataFrame, offset: int, batched: bool = False) -> DataFrame:
+def media_details_dim(basics: DataFrame, offset: int, batched: bool = False, work_dir: str | None = None) -> DataFrame:
     """Key every basics row by (primaryTitle, tconst, originalTitle, titleType, genre)."""
     rows = _declared(basics, "title_basics", batched)
     order = _b(batched) + ["primaryTitle", "tconst", "originalTitle", "titleType", "genre"]
-    keyed = assign_keys(rows, order, "media_details_sk", offset, name="media_details_dim")
+    keyed = assign_keys(rows, order, "media_details_sk", offset, name="media_details_dim", work_dir=work_dir)
     return keyed.select(
         "media_details_sk",
         F.col("tconst").alias("media_id"),
@@ -84,29 +84,38 @@ def media_details_dim(basics: DataFrame, offset: int, batched: bool = False) ->
 
 
 def year_dim(
-    basics: DataFrame, year: str, key: str, out: str, offset: int, batched: bool = False
+    basics: DataFrame, year: str, key: str, out: str, offset: int, batched: bool = False,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Key the distinct non-null values of a year column, ascending."""
+    """Key the distinct non-null values of a year column, ascending.
+
+    Distinct years of one load are few, so they are numbered on the driver when
+    there are at most a thousand of them, and range-partitioned beyond that;
+    many batches at once always take the range-partitioned path.
+    """
     years = basics.select(*_b(batched), F.col(year)).where(F.col(year).isNotNull()).distinct()
-    keyed = assign_keys(years, _b(batched) + [year], key, offset, name=key)
+    if batched:
+        keyed = assign_keys(years, _b(batched) + [year], key, offset, name=key, work_dir=work_dir)
+    else:
+        keyed = assign_small_domain_keys(years, [year], key, offset, work_dir=work_dir)
     return keyed.select(key, F.col(year).cast("int").alias(out), *_b(batched))
 
 
-def starting_date_dim(basics: DataFrame, offset: int, batched: bool = False) -> DataFrame:
+def starting_date_dim(basics: DataFrame, offset: int, batched: bool = False, work_dir: str | None = None) -> DataFrame:
     """Key the distinct non-null start years."""
-    return year_dim(basics, "startYear", "starting_date_sk", "starting_year", offset, batched)
+    return year_dim(basics, "startYear", "starting_date_sk", "starting_year", offset, batched, work_dir)
 
 
-def ending_date_dim(basics: DataFrame, offset: int, batched: bool = False) -> DataFrame:
+def ending_date_dim(basics: DataFrame, offset: int, batched: bool = False, work_dir: str | None = None) -> DataFrame:
     """Key the distinct non-null end years."""
-    return year_dim(basics, "endYear", "ending_date_sk", "ending_year", offset, batched)
+    return year_dim(basics, "endYear", "ending_date_sk", "ending_year", offset, batched, work_dir)
 
 
-def series_details_dim(episodes: DataFrame, offset: int, batched: bool = False) -> DataFrame:
+def series_details_dim(episodes: DataFrame, offset: int, batched: bool = False, work_dir: str | None = None) -> DataFrame:
     """Key every episodes row by (tconst, parentTconst, seasonNumber, episodeNumber)."""
     rows = _declared(episodes, "title_episodes", batched)
     order = _b(batched) + ["tconst", "parentTconst", "seasonNumber", "episodeNumber"]
-    keyed = assign_keys(rows, order, "series_details_sk", offset, name="series_details_dim")
+    keyed = assign_keys(rows, order, "series_details_sk", offset, name="series_details_dim", work_dir=work_dir)
     return keyed.select(
         "series_details_sk",
         F.col("tconst").alias("series_episode_id"),
@@ -150,14 +159,14 @@ def _prefixed_with_batch(df: DataFrame, feed: str, prefix: str, batch_as: str =
     return df.select(*cols, F.col(BATCH).alias(batch_as))
 
 
-def keyed_members(rows: DataFrame, offset: int, batched: bool = False) -> DataFrame:
+def keyed_members(rows: DataFrame, offset: int, batched: bool = False, work_dir: str | None = None) -> DataFrame:
     """Member rows with ``media_member_key``, all joined columns kept.
 
     Basics columns break remaining ties, which also spreads the uncredited
     titles (all-NULL credit columns) over many ranges.
     """
     order = _b(batched) + list(MEMBER_ORDER)
-    return assign_keys(rows, order, "media_member_key", offset, name="media_member_dim")
+    return assign_keys(rows, order, "media_member_key", offset, name="media_member_dim", work_dir=work_dir)
 
 
 def media_member_dim(members: DataFrame) -> DataFrame:
@@ -175,7 +184,7 @@ def media_member_dim(members: DataFrame) -> DataFrame:
     )
 
 
-def title_group_keys(members: DataFrame, offset: int, batched: bool = False) -> DataFrame:
+def title_group_keys(members: DataFrame, offset: int, batched: bool = False, work_dir: str | None = None) -> DataFrame:
     """One group key per credited title (a title with a non-NULL person credit).
 
     Columns ``media_member_group_key``, ``tconst`` (the credit's title id).
@@ -185,7 +194,8 @@ def title_group_keys(members: DataFrame, offset: int, batched: bool = False) ->
         .select(*_b(batched), F.col("tp_tconst").alias("tconst"))
         .distinct()
     )
-    return assign_keys(titles, _b(batched) + ["tconst"], "media_member_group_key", offset, name="group_keys")
+    return assign_keys(titles, _b(batched) + ["tconst"], "media_member_group_key", offset, name="group_keys",
+                       work_dir=work_dir)
 
 
 def media_member_bridge(
@@ -340,16 +350,23 @@ class Star:
         return getattr(self, name)
 
 
-def build_star(feeds: Feeds, counters: dict[str, int], batched: bool = False, dedup_bridge: bool = False) -> Star:
-    """Turn five conformed feeds and six counters into seven consistent tables."""
+def build_star(
+    feeds: Feeds, counters: dict[str, int], batched: bool = False, dedup_bridge: bool = False,
+    work_dir: str | None = None,
+) -> Star:
+    """Turn five conformed feeds and six counters into seven consistent tables.
+
+    Keyed intermediates are written below ``work_dir`` (default: new folders
+    below ``spark.checkpoint.dir``).
+    """
     basics, episodes = feeds.title_basics, feeds.title_episodes
-    details = media_details_dim(basics, counters["media_details_starting_sk"], batched)
-    starts = starting_date_dim(basics, counters["starting_date_sk"], batched)
-    ends = ending_date_dim(basics, counters["ending_date_sk"], batched)
-    series = series_details_dim(episodes, counters["series_details_starting_sk"], batched)
+    details = media_details_dim(basics, counters["media_details_starting_sk"], batched, work_dir)
+    starts = starting_date_dim(basics, counters["starting_date_sk"], batched, work_dir)
+    ends = ending_date_dim(basics, counters["ending_date_sk"], batched, work_dir)
+    series = series_details_dim(episodes, counters["series_details_starting_sk"], batched, work_dir)
     rows = member_rows(basics, feeds.title_principals, feeds.name_basics, batched)
-    members = keyed_members(rows, counters["media_member_starting_sk"], batched)
-    groups = title_group_keys(members, counters["member_bridge_starting_sk"], batched)
+    members = keyed_members(rows, counters["media_member_starting_sk"], batched, work_dir)
+    groups = title_group_keys(members, counters["member_bridge_starting_sk"], batched, work_dir)
     bridge = media_member_bridge(members, groups, batched, dedup=dedup_bridge)
     keyed_titles = lookup_keys(basics, details, series, starts, ends, batched)
     fact = media_fact(keyed_titles, title_groups(basics, members, groups, batched), feeds.title_ratings, batched)
