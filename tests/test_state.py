@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.jobs import common
+from starmart.functions.paths import is_pending
 from starmart.jobs.runs import feed_source
 from starmart.plans.runs import FeedSource, StarLoad, batch_dates, load_daily_batches
 from starmart.plans.star import STAR_TABLES
@@ -119,3 +120,22 @@ def test_run_writes_staging_csv(spark, medium, mode):
     load.run(feed_source(spark, small), mode=mode)
     staged = read_csv(spark, f"{load.staging_dir}/starting_date_dim", "starting_date_sk bigint, starting_year int")
     assert staged.count() == load.warehouse.read("starting_date_dim").count()
+
+
+def test_daily_batches_equal_one_load_per_day(spark, medium):
+    source = feed_source(spark, medium)
+    batched = load_daily_batches(_load(spark, medium), source).collect()
+    by_date: dict = {}
+    for r in batched:
+        by_date.setdefault(r["batch_date"], {})[r["table_name"]] = (
+            r["row_count"], r["first_key"], r["last_key"], r["counter_after"]
+        )
+    assert by_date
+    sequential = _load(spark, medium)
+    for day in sorted(by_date):
+        arrived = ~is_pending("key") | (F.to_date("last_modified") <= F.lit(day))
+        summary = sequential.run(FeedSource(source.manifest.where(arrived), source.rows), mode="incremental",
+                                 export=False)
+        got = {r["table_name"]: (r["row_count"], r["first_key"], r["last_key"], r["counter_after"])
+               for r in summary.collect()}
+        assert got == by_date[day], day
