@@ -9,8 +9,11 @@ per-range counts, one row per range, gives each range its first key, exactly
 as ``RDD.zipWithIndex`` does.
 
 Rows that tie on every order column are interchangeable. The remaining columns
-break ties first, then a random salt, so that even one value holding a large
-share of all rows is spread over many ranges instead of one task.
+break the tie, so one order value holding a large share of all rows is still
+spread over many ranges instead of one task. Feed rows also carry their source
+file and row position (``ROW_FILE``, ``ROW_INDEX``), so even repeated identical
+rows are spread. Every tie-breaker is deterministic: a shuffle recomputed after
+a lost executor produces exactly the same ranges, so Spark can retry any stage.
 """
 
 from __future__ import annotations
@@ -22,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from starmart.session import local_frame, materialize
+from starmart.sources.feeds import ROW_IDENTITY
 
 _PART = "_sm_range"
 _POS = "_sm_pos"
-_SALT = "_sm_salt"
 _START = "_sm_start"
 # Bits of monotonically_increasing_id that hold the row position in a partition.
 _POSITION_BITS = 33
@@ -46,10 +49,9 @@ def range_number(
     """
     order = list(order_by)
     ties = [c for c in df.columns if c not in order and _orderable(df, c)]
-    sort_cols = [F.col(c).asc_nulls_first() for c in order + ties] + [F.col(_SALT).asc()]
+    sort_cols = [F.col(c).asc_nulls_first() for c in order + ties]
     ranged = (
-        df.withColumn(_SALT, F.rand(17))
-        .repartitionByRange(*sort_cols)
+        df.repartitionByRange(*sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(
@@ -57,7 +59,6 @@ def range_number(
             F.monotonically_increasing_id()
             - F.shiftleft(F.col(_PART).cast("long"), _POSITION_BITS),
         )
-        .drop(_SALT)
     )
     return materialize(ranged, name, work_dir)
 
@@ -100,7 +101,7 @@ def assign_keys(
     keyed = ranged.join(F.broadcast(starts), _PART)
     return keyed.select(
         (base.cast("long") + F.col(_START) + F.col(_POS) + F.lit(1)).alias(key),
-        *[F.col(c) for c in df.columns],
+        *[F.col(c) for c in df.columns if c not in ROW_IDENTITY],
     )
 
 

@@ -22,7 +22,7 @@ from starmart.functions.columns import prefix_columns
 from starmart.functions.runtime import runtime_hours, runtime_seconds, truncate_to_int
 from starmart.operators.keys import assign_keys, assign_small_domain_keys
 from starmart.operators.lookup import broadcast_if_small, default_unknown_key
-from starmart.sources.feeds import FEED_SCHEMAS, Feeds
+from starmart.sources.feeds import FEED_SCHEMAS, ROW_IDENTITY, Feeds
 
 BATCH = "_batch"
 
@@ -59,8 +59,9 @@ def _b(batched: bool) -> list[str]:
     return [BATCH] if batched else []
 
 
-def _declared(df: DataFrame, feed: str, batched: bool) -> DataFrame:
-    return df.select(*[f.name for f in FEED_SCHEMAS[feed].fields], *_b(batched))
+def _declared(df: DataFrame, feed: str, batched: bool, identity: bool = False) -> DataFrame:
+    extra = [c for c in ROW_IDENTITY if identity and c in df.columns]
+    return df.select(*[f.name for f in FEED_SCHEMAS[feed].fields], *_b(batched), *extra)
 
 
 # ---------------------------------------------------------------------------
@@ -69,7 +70,7 @@ def _declared(df: DataFrame, feed: str, batched: bool) -> DataFrame:
 
 def media_details_dim(basics: DataFrame, offset: int, batched: bool = False, work_dir: str | None = None) -> DataFrame:
     """Key every basics row by (primaryTitle, tconst, originalTitle, titleType, genre)."""
-    rows = _declared(basics, "title_basics", batched)
+    rows = _declared(basics, "title_basics", batched, identity=True)
     order = _b(batched) + ["primaryTitle", "tconst", "originalTitle", "titleType", "genre"]
     keyed = assign_keys(rows, order, "media_details_sk", offset, name="media_details_dim", work_dir=work_dir)
     return keyed.select(
@@ -113,7 +114,7 @@ def ending_date_dim(basics: DataFrame, offset: int, batched: bool = False, work_
 
 def series_details_dim(episodes: DataFrame, offset: int, batched: bool = False, work_dir: str | None = None) -> DataFrame:
     """Key every episodes row by (tconst, parentTconst, seasonNumber, episodeNumber)."""
-    rows = _declared(episodes, "title_episodes", batched)
+    rows = _declared(episodes, "title_episodes", batched, identity=True)
     order = _b(batched) + ["tconst", "parentTconst", "seasonNumber", "episodeNumber"]
     keyed = assign_keys(rows, order, "series_details_sk", offset, name="series_details_dim", work_dir=work_dir)
     return keyed.select(

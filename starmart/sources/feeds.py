@@ -85,6 +85,11 @@ FEED_NAMES: tuple[str, ...] = (
 
 # Column that names the file a row came from.
 FILE_PATH = "file_path"
+# Source file and position of a row as read: a deterministic identity that tells
+# apart even identical repeated rows, used only to break ties when numbering.
+ROW_FILE = "_row_file"
+ROW_INDEX = "_row_index"
+ROW_IDENTITY = (ROW_FILE, ROW_INDEX)
 
 
 def _convert(source: Column, source_type: DataType, target: StructField) -> Column:
@@ -120,9 +125,24 @@ def conform(df: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*cols)
 
 
-def read_feed_table(spark: SparkSession, path: str, feed: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Read one feed stored as a Parquet table and conform it."""
-    return conform(spark.read.parquet(path), feed, keep)
+def with_row_identity(raw: DataFrame) -> DataFrame:
+    """Add each row's source file and position, from the Parquet ``_metadata`` column."""
+    return raw.withColumn(ROW_FILE, F.col("_metadata.file_path")).withColumn(
+        ROW_INDEX, F.col("_metadata.row_index")
+    )
+
+
+def read_feed_table(
+    spark: SparkSession, path: str, feed: str, keep: tuple[str, ...] = (), row_identity: bool = False
+) -> DataFrame:
+    """Read one feed stored as a Parquet table and conform it.
+
+    With ``row_identity`` the rows also carry ``ROW_FILE`` and ``ROW_INDEX``.
+    """
+    raw = spark.read.parquet(path)
+    if row_identity:
+        return conform(with_row_identity(raw), feed, keep + ROW_IDENTITY)
+    return conform(raw, feed, keep)
 
 
 def scan_feed_files(spark: SparkSession, root: str, feed: str, with_file_path: bool = True) -> DataFrame:
@@ -157,8 +177,8 @@ class Feeds:
         return Feeds(**{f.name: fn(f.name, getattr(self, f.name)) for f in fields(self)})
 
 
-def read_feeds(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> Feeds:
-    """Read the five feeds stored as ``<folder>/<feed>.parquet`` tables."""
+def read_feeds(spark: SparkSession, folder: str, keep: tuple[str, ...] = (), row_identity: bool = True) -> Feeds:
+    """Read the five feeds stored as ``<folder>/<feed>.parquet`` tables, with row identities."""
     return Feeds(**{
-        name: read_feed_table(spark, f"{folder}/{name}.parquet", name, keep) for name in FEED_NAMES
+        name: read_feed_table(spark, f"{folder}/{name}.parquet", name, keep, row_identity) for name in FEED_NAMES
     })

@@ -7,7 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import assign_group_keys, assign_keys, high_water_mark
+from starmart.operators.keys import assign_group_keys, assign_keys, high_water_mark, range_number
+from starmart.session import new_work_dir
+from starmart.sources.feeds import with_row_identity
 
 ROWS = st.lists(
     st.tuples(
@@ -44,7 +46,7 @@ def test_group_keys_are_dense(spark, rows, offset):
     assert all(r["g"] == expected[r["s"]] for r in keyed)
 
 
-def test_hot_value_spreads_over_ranges(spark):
+def test_hot_value_numbers_gap_free(spark):
     # One value holding most rows still numbers gap-free.
     df = spark.range(0, 5000).select(F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("v"))
     keyed = assign_keys(df, ["v"], "k", 10)
@@ -63,3 +65,23 @@ def test_plan_has_no_single_partition_exchange(spark):
     plan = keyed._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_identical_rows_with_identity_spread_over_ranges(spark):
+    # Eighty per cent of the rows are the same value; their source positions tell them apart.
+    path = f"{new_work_dir(spark, 'test-hot')}/t"
+    spark.range(0, 20000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("v")
+    ).repartition(4).write.parquet(path)
+    df = with_row_identity(spark.read.parquet(path))
+    # Small data would otherwise be coalesced into one range.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranged = range_number(df, ["v"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    hot_ranges = ranged.where("v = 'hot'").select("_sm_range").distinct().count()
+    assert hot_ranges > 1
+    keyed = assign_keys(df, ["v"], "k", 0)
+    assert keyed.columns == ["k", "v"]
+    assert keyed.agg(F.count_distinct("k"), F.max("k")).collect()[0] == (20000, 20000)
