@@ -9,6 +9,7 @@ same rows instead of re-sampling ranges or re-ordering ties.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -60,18 +61,37 @@ def materialize(df: DataFrame, name: str = "table", work_dir: str | None = None)
     return spark.read.parquet(path)
 
 
+def _sql_literal(value) -> str:
+    """A value as SQL text, to be cast to its column's type."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is None:
+            value = value.replace(tzinfo=dt.timezone.utc)
+        value = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        value = value.isoformat()
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 def local_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small DataFrame of literal rows, built inside the JVM.
 
     ``spark.createDataFrame(list)`` is backed by a Python RDD, so every task
     that reads it starts a Python worker. Small control tables (counters,
-    per-range offsets, batch dates) are instead inlined as literals: no Python
-    process, and the optimizer sees their exact size.
+    per-range offsets, batch dates) are instead one SQL ``VALUES`` list: a
+    single call to the JVM, no Python process in any task, and the optimizer
+    sees their exact size.
     """
     fields = StructType.fromDDL(schema).fields
     if not rows:
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-    structs = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows
-    ]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    names = [f"c{i}" for i in range(len(fields))]
+    values = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
+    casts = ", ".join(
+        f"CAST({n} AS {f.dataType.simpleString()}) AS `{f.name}`" for n, f in zip(names, fields)
+    )
+    return spark.sql(f"SELECT {casts} FROM VALUES {values} AS t({', '.join(names)})")
