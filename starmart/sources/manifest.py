@@ -10,6 +10,7 @@ batch start" with joins and aggregates, never a driver-side loop.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -186,5 +187,46 @@ def effective_keys(manifest: DataFrame) -> DataFrame:
     return manifest.select("feed", "path", effective_key("key").alias("current_key"))
 
 
+# Columns of Spark's binaryFile source; listing selects no content, so none is read.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def file_listing(files: DataFrame, root: str) -> DataFrame:
+    """Manifest rows (feed, path, key, last_modified) of files stored at ``<root>/<feed>/<key>``.
+
+    ``files`` has the ``path`` and ``modificationTime`` columns of a
+    ``binaryFile`` read or stream.
+    """
+    marker = "/" + root.strip("/").split("/")[-1] + "/"
+    rel = F.substring_index(F.col("path"), marker, -1)
+    return (
+        files.select("path", F.col("modificationTime").alias("last_modified"), rel.alias("_rel"))
+        .withColumn("_feed", F.substring_index(F.col("_rel"), "/", 1))
+        .select(
+            F.col("_feed").alias("feed"),
+            "path",
+            F.expr("substring(_rel, length(_feed) + 2)").alias("key"),
+            "last_modified",
+        )
+    )
+
+
+def list_feed_files(spark: SparkSession, root: str, feeds: tuple[str, ...] = FEED_NAMES) -> DataFrame:
+    """List every object below ``<root>/<feed>/`` as a manifest, on the executors.
+
+    Folder markers are not objects on a file system, so only files appear.
+    """
+    parts = []
+    for feed in feeds:
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .load(f"{root.rstrip('/')}/{feed}")
+            .select("path", "modificationTime")
+        )
+        parts.append(file_listing(files, root))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def empty_ledger(spark: SparkSession) -> DataFrame:
     return local_frame(spark, [], LEDGER_SCHEMA)

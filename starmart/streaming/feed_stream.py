@@ -26,6 +26,7 @@ from starmart.plans.runs import FeedSource, StarLoad
 from starmart.session import local_frame
 from starmart.sinks.warehouse import RUN_ID
 from starmart.sources.feeds import FEED_NAMES, FILE_PATH, Feeds, conform
+from starmart.sources.manifest import BINARY_FILE_SCHEMA, file_listing
 
 # Files older than this, relative to the newest file seen, would be skipped by a
 # restarted file stream; late uploads are normal here, so the horizon is wide.
@@ -33,8 +34,6 @@ MAX_FILE_AGE = "36500d"
 READABLE_GLOB = "processing/*/*/*/*/*.parquet"
 PENDING_GLOB = "tobeprocessed*/*/*/*/*/*.parquet"
 ARRIVALS_TABLE = "arrivals"
-# Columns of the binaryFile source; the content column is never selected, so never read.
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def feed_file_stream(
@@ -68,23 +67,6 @@ def ingest_feed_stream(
         raise query.exception()
 
 
-def file_listing(files: DataFrame, landing_root: str) -> DataFrame:
-    """Manifest rows (feed, path, key, last_modified) of files under ``<root>/<feed>/<key>``.
-
-    ``files`` has the ``path`` and ``modificationTime`` columns of a
-    ``binaryFile`` listing.
-    """
-    marker = "/" + landing_root.strip("/").split("/")[-1] + "/"
-    rel = F.substring_index(F.col("path"), marker, -1)
-    feed = F.substring_index(rel, "/", 1)
-    key = F.expr("substring(_rel, length(_feed) + 2)")
-    return (
-        files.select("path", F.col("modificationTime").alias("last_modified"), rel.alias("_rel"))
-        .withColumn("_feed", F.substring_index(F.col("_rel"), "/", 1))
-        .select(feed.alias("feed"), "path", key.alias("key"), "last_modified")
-    )
-
-
 def landed_rows(spark: SparkSession, landing_root: str) -> Feeds:
     """Every landed row of the five feeds, tagged with the file it came from."""
     def read(name: str) -> DataFrame:

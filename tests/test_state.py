@@ -15,6 +15,7 @@ from starmart.plans.star import STAR_TABLES
 from starmart.session import new_work_dir
 from starmart.sinks.csv import export_csv, read_csv
 from starmart.sources.feeds import FEED_NAMES, scan_feed_files
+from starmart.sources.manifest import file_states, list_feed_files
 
 
 def _load(spark, small) -> StarLoad:
@@ -139,3 +140,15 @@ def test_daily_batches_equal_one_load_per_day(spark, medium):
         got = {r["table_name"]: (r["row_count"], r["first_key"], r["last_key"], r["counter_after"])
                for r in summary.collect()}
         assert got == by_date[day], day
+
+
+def test_listing_a_folder_layout_gives_a_manifest(spark):
+    root = new_work_dir(spark, "test-listing")
+    rows = spark.createDataFrame([("tt1", 7.0, 3)], "tconst string, averageRating double, numVotes bigint")
+    rows.coalesce(1).write.parquet(f"{root}/title_ratings/tobeprocessed/2024/01/01/00")
+    rows.coalesce(1).write.parquet(f"{root}/title_ratings/processing/2024/01/01/00/retry")
+    listing = list_feed_files(spark, root, feeds=("title_ratings",))
+    keys = [r["key"] for r in listing.where(F.col("key").endswith(".parquet")).collect()]
+    assert len(keys) == 2
+    states = {r["key"].split("/")[0]: r["readable"] for r in file_states(listing).where(F.col("key").endswith(".parquet")).collect()}
+    assert states == {"tobeprocessed": True, "processing": False}
