@@ -85,8 +85,9 @@ FEED_NAMES: tuple[str, ...] = (
 
 # Column that names the file a row came from.
 FILE_PATH = "file_path"
-# Source file and position of a row as read: a deterministic identity that tells
-# apart even identical repeated rows, used only to break ties when numbering.
+# Source file (as a 64-bit hash of its path) and position of a row as read: a
+# deterministic identity that tells apart even identical repeated rows, used only
+# to break ties when numbering. A hash collision could only leave a tie.
 ROW_FILE = "_row_file"
 ROW_INDEX = "_row_index"
 ROW_IDENTITY = (ROW_FILE, ROW_INDEX)
@@ -127,7 +128,7 @@ def conform(df: DataFrame, feed: str, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def with_row_identity(raw: DataFrame) -> DataFrame:
     """Add each row's source file and position, from the Parquet ``_metadata`` column."""
-    return raw.withColumn(ROW_FILE, F.col("_metadata.file_path")).withColumn(
+    return raw.withColumn(ROW_FILE, F.xxhash64(F.col("_metadata.file_path"))).withColumn(
         ROW_INDEX, F.col("_metadata.row_index")
     )
 
