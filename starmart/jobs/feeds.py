@@ -16,6 +16,7 @@ from starmart.functions.runtime import runtime_hours, runtime_seconds, truncate_
 from starmart.jobs import common
 from starmart.jobs.common import counter_sql, runtime_sql, trunc_int_sql
 from starmart.operators.keys import assign_group_keys, assign_keys
+from starmart.sources.feeds import FEED_PREFIXES
 
 # Feeds shown by the preview, and how many rows of each.
 PREVIEW_FEEDS = ("title_basics", "title_principals", "title_ratings", "name_basics")
@@ -101,7 +102,7 @@ load_title_episodes = _loader("title_episodes")
 
 def prefix_ratings_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The ratings feed with every column renamed ``tr_`` + its lower-cased name."""
-    return prefix_columns(common.feed(spark, folder, "title_ratings"), "tr_")
+    return prefix_columns(common.feed(spark, folder, "title_ratings"), FEED_PREFIXES["title_ratings"])
 
 
 def known_start_years(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from starmart.functions.runtime import DECIMAL_TEXT
 from starmart.jobs import common
 from starmart.jobs.common import counter_sql, runtime_sql
 from starmart.jobs.star import star_ctes
-from starmart.operators.counters import TABLE_COUNTERS, counter_state
+from starmart.operators.counters import TABLE_COUNTERS, apply_updates, counter_state, updates_frame
 from starmart.operators.lookup import broadcast_if_small
 from starmart.plans import star
 from starmart.session import new_work_dir
@@ -327,10 +327,10 @@ def surrogate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("table_name", "n", F.col("before").alias("counter"), ok.alias("ok"))
 
 
-def key_counter_state(spark: SparkSession, folder: str) -> DataFrame:
-    """The six counters before and after applying no new high-water marks."""
+def key_counter_state(spark: SparkSession, folder: str, updates: dict[str, int | None] | None = None) -> DataFrame:
+    """The six counters before and after applying a run's high-water marks (none by default)."""
     state = counter_state(common.read_table(spark, folder, "key_counters"))
-    return state.select("stat_name", "before", F.col("before").alias("after"))
+    return apply_updates(state, updates_frame(spark, updates or {}))
 
 
 def incremental_key_continuation(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from starmart.functions.paths import (
     split_uri,
 )
 from starmart.functions.runtime import decimal_text, runtime_seconds, truncate_to_int
+from starmart.operators.counters import apply_updates, counter_state, counters_frame, read_counters, updates_frame
 from starmart.sources.feeds import conform
 
 
@@ -92,3 +93,17 @@ def test_folder_hour(spark):
     got = [r[0] for r in df.select(folder_hour("key")).collect()]
     assert got[0] == dt.datetime(2024, 3, 5, 7, 0) and got[1] is None and got[2] is None
     assert df.select(F.count(folder_hour("key"))).collect()[0][0] == 1
+
+
+def test_counter_updates_set_values_and_null_keeps(spark):
+    table = counters_frame(spark, {"media_details_starting_sk": 10, "starting_date_sk": 4, "media_type_starting_sk": 9})
+    state = counter_state(table)
+    after = {r["stat_name"]: (r["before"], r["after"]) for r in apply_updates(
+        state, updates_frame(spark, {"media_details_starting_sk": 25, "starting_date_sk": None})
+    ).collect()}
+    assert after["media_details_starting_sk"] == (10, 25)
+    assert after["starting_date_sk"] == (4, 4)
+    assert after["ending_date_sk"] == (1, 1)
+    assert "media_type_starting_sk" not in after
+    assert read_counters(table)["media_details_starting_sk"] == 10
+    assert read_counters(None)["ending_date_sk"] == 1
