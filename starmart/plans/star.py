@@ -280,12 +280,17 @@ def lookup_keys(
     s = series.select(*bk, F.col("series_episode_id").alias("tconst"), "series_details_sk")
     y0 = broadcast_if_small(starts.select(*bk, F.col("starting_year").alias("startYear"), "starting_date_sk"))
     y1 = broadcast_if_small(ends.select(*bk, F.col("ending_year").alias("endYear"), "ending_date_sk"))
-    return (
-        b.join(d, bk + ["tconst"], "left")
-        .join(s, bk + ["tconst"], "left")
-        .join(y0, bk + ["startYear"], "left")
-        .join(y1, bk + ["endYear"], "left")
+    # Year keys come from small lookup tables, before any shuffle on the title id.
+    b = b.join(y0, bk + ["startYear"], "left").join(y1, bk + ["endYear"], "left")
+    # Every known title has its details rows, so the details join is inner: adaptive
+    # execution may then split a title holding a large share of rows on either side.
+    known = b.where(F.col("tconst").isNotNull()).join(d, bk + ["tconst"], "inner").join(s, bk + ["tconst"], "left")
+    unknown = b.where(F.col("tconst").isNull()).select(
+        *b.columns,
+        F.lit(None).cast("long").alias("media_details_sk"),
+        F.lit(None).cast("long").alias("series_details_sk"),
     )
+    return known.unionByName(unknown)
 
 
 def media_fact(
