@@ -143,14 +143,28 @@ def member_rows(
         b = _prefixed_with_batch(basics, "title_basics", "tb_")
         p = _prefixed_with_batch(principals, "title_principals", "tp_", "tp_batch")
         n = _prefixed_with_batch(names, "name_basics", "nb_", "nb_batch")
-        credited = b.join(p, (b.tb_tconst == p.tp_tconst) & (p.tp_batch <= b[BATCH]), "left")
-        joined = credited.join(n, (credited.tp_nconst == n.nb_nconst) & (n.nb_batch <= credited[BATCH]), "left")
-        joined = joined.drop("tp_batch", "nb_batch")
+        visible = (b.tb_tconst == p.tp_tconst) & (p.tp_batch <= b[BATCH])
+        seen = p.select("tp_tconst", "tp_batch").distinct()
+        unseen = (b.tb_tconst == seen.tp_tconst) & (seen.tp_batch <= b[BATCH])
     else:
         b = prefix_columns(_declared(basics, "title_basics", False), "tb_")
         p = prefix_columns(_declared(principals, "title_principals", False), "tp_")
         n = prefix_columns(_declared(names, "name_basics", False), "nb_")
-        credited = b.join(p, b.tb_tconst == p.tp_tconst, "left")
+        visible = b.tb_tconst == p.tp_tconst
+        seen = p.select("tp_tconst").distinct()
+        unseen = b.tb_tconst == seen.tp_tconst
+    # Titles with credits by an inner join, which adaptive execution may split on
+    # either side when one title holds a large share of the credits; titles
+    # without any credit by an anti join against the distinct credited ids.
+    with_credit = b.join(p, visible, "inner")
+    without = b.join(seen, unseen, "left_anti").select(
+        *b.columns, *[F.lit(None).cast(p.schema[c].dataType).alias(c) for c in p.columns]
+    )
+    credited = with_credit.unionByName(without)
+    if batched:
+        joined = credited.join(n, (credited.tp_nconst == n.nb_nconst) & (n.nb_batch <= credited[BATCH]), "left")
+        joined = joined.drop("tp_batch", "nb_batch")
+    else:
         joined = credited.join(n, credited.tp_nconst == n.nb_nconst, "left")
     return joined.distinct()
 
