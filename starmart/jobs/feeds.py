@@ -16,6 +16,7 @@ from starmart.functions.runtime import runtime_hours, runtime_seconds, truncate_
 from starmart.jobs import common
 from starmart.jobs.common import counter_sql, runtime_sql, trunc_int_sql
 from starmart.operators.keys import assign_group_keys, assign_keys
+from starmart.operators.lookup import fanout_left_join
 from starmart.sources.feeds import FEED_PREFIXES
 
 # Feeds shown by the preview, and how many rows of each.
@@ -164,7 +165,7 @@ def join_title_credits(spark: SparkSession, folder: str) -> DataFrame:
     p = common.feed(spark, folder, "title_principals").select(
         F.col("tconst").alias("credit_tconst"), "ordering", "nconst", "category"
     )
-    return b.join(p, b.tconst == p.credit_tconst, "left").select(
+    return fanout_left_join(b, p, [("tconst", "credit_tconst")]).select(
         "tconst", "genre", "credit_tconst", "ordering", "nconst", "category"
     )
 

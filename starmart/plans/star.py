@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import prefix_columns
 from starmart.functions.runtime import runtime_hours, runtime_seconds, truncate_to_int
 from starmart.operators.keys import assign_keys, assign_small_domain_keys
-from starmart.operators.lookup import broadcast_if_small, default_unknown_key
+from starmart.operators.lookup import broadcast_if_small, default_unknown_key, fanout_left_join
 from starmart.sources.feeds import FEED_SCHEMAS, ROW_IDENTITY, Feeds
 
 BATCH = "_batch"
@@ -318,15 +318,17 @@ def media_fact(
     """
     bk = _b(batched)
     facts = keyed_titles.join(groups_by_title, bk + ["tconst"], "left")
-    r = ratings.select(*bk, "tconst", "averageRating", "numVotes")
+    r = ratings.select(
+        F.col("tconst").alias("_rt"), "averageRating", "numVotes", *([F.col(BATCH).alias("_rb")] if batched else [])
+    )
+    # A much-rated title may hold a large share of all ratings: an inner join for
+    # rated titles, an anti join for the rest.
     if batched:
-        rated = facts.join(
-            r.withColumnRenamed(BATCH, "_rb").withColumnRenamed("tconst", "_rt"),
-            (facts.tconst == F.col("_rt")) & (F.col("_rb") <= facts[BATCH]),
-            "left",
+        rated = fanout_left_join(
+            facts, r, [("tconst", "_rt")], extra=lambda a, b: b["_rb"] <= a[BATCH], extra_columns=("_rb",)
         )
     else:
-        rated = facts.join(r, "tconst", "left")
+        rated = fanout_left_join(facts, r, [("tconst", "_rt")])
     runtime = F.col("runtimeMinutes")
     return rated.select(
         default_unknown_key("series_details_sk").alias("series_details_sk"),

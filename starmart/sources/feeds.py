@@ -178,8 +178,19 @@ class Feeds:
         return Feeds(**{f.name: fn(f.name, getattr(self, f.name)) for f in fields(self)})
 
 
+# Feeds whose dimensions number individual rows, so repeated rows need telling apart.
+ROW_KEYED_FEEDS = ("title_basics", "title_episodes")
+
+
 def read_feeds(spark: SparkSession, folder: str, keep: tuple[str, ...] = (), row_identity: bool = True) -> Feeds:
-    """Read the five feeds stored as ``<folder>/<feed>.parquet`` tables, with row identities."""
+    """Read the five feeds stored as ``<folder>/<feed>.parquet`` tables.
+
+    With ``row_identity``, rows of the feeds keyed row by row carry their
+    source file and position.
+    """
     return Feeds(**{
-        name: read_feed_table(spark, f"{folder}/{name}.parquet", name, keep, row_identity) for name in FEED_NAMES
+        name: read_feed_table(
+            spark, f"{folder}/{name}.parquet", name, keep, row_identity and name in ROW_KEYED_FEEDS
+        )
+        for name in FEED_NAMES
     })
