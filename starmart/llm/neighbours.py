@@ -151,10 +151,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20) -> Dat
             )
 
     def compare(stored: pa.Table, asked: pa.Table) -> pa.Table:
+        if not len(stored) or not len(asked):
+            return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], names=["query_id", "vec_id", "score"])
         ids, vectors = stored["vec_id"].to_numpy(), _matrix(stored["vec"].combine_chunks())
         names, queries, least = asked["vec_id"].to_numpy(), _matrix(asked["vec"].combine_chunks()), asked["least"].to_numpy()
         found = []
-        for k in range(0, len(names) if len(ids) else 0, 256):
+        for k in range(0, len(names), 256):
             part = queries[k : k + 256]
             rough = 1e-9 * np.linalg.norm(part, axis=1) * np.linalg.norm(vectors, axis=1).max()
             q, v = np.nonzero(part @ vectors.T >= (least[k : k + 256] - rough)[:, None])
@@ -165,8 +167,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20) -> Dat
             place = np.arange(len(q)) - np.searchsorted(q, q)
             best = place < neighbours
             found.append((names[q[best]], ids[v[best]], score[best]))
-        made = [np.concatenate(x) for x in zip(*found, strict=True)] or [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-        return pa.table(made, names=["query_id", "vec_id", "score"])
+        return pa.table([np.concatenate(x) for x in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])
 
     placed = vectors.select("vec_id", "vec").mapInArrow(store, "list long, vec_id long, vec array<double>")
     sizes = {r["list"]: -(-r["n"] // BLOCK) for r in placed.groupBy("list").agg(F.count("*").alias("n")).collect()}
