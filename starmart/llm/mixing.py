@@ -73,7 +73,7 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, budget: float = BUDGET, seed:
     placed one after another.
     """
     sized = materialize(docs.select("doc_id", "source", text_words(F.col("text")).alias("size")), "sizes")
-    totals = F.broadcast(materialize(source_targets(sized, weights, budget), "targets"))
+    totals = materialize(source_targets(sized, weights, budget), "targets")
     same = sized["source"].eqNullSafe(totals["source"])
     rows = sized.join(totals, same).select(sized["*"], "source_size", "target")
     rows = rows.withColumn("rate", F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0)))
@@ -83,7 +83,7 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, budget: float = BUDGET, seed:
     rank = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("size"), "doc_id"))
     large = rows.where("large").withColumn("copies", _copies(F.col("rate"), rank, F.col("source"), seed))
     settled = large.groupBy("source").agg(F.sum("size").alias("large_size"), F.sum(F.col("size") * F.col("copies")).alias("large_taken"))
-    settled = F.broadcast(settled.withColumnRenamed("source", "_source"))
+    settled = settled.withColumnRenamed("source", "_source")
 
     small = rows.where(~F.col("large")).join(settled, F.col("source").eqNullSafe(F.col("_source")), "left")
     remaining = F.col("target") - F.coalesce("large_taken", F.lit(0))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Vectors on which centroids and the ratio are fitted.
-SAMPLE = 8192
+SAMPLE = 4096
 MOST_LISTS = 1024
 REPLICAS = 3
 #: A vector is also stored in lists up to this much farther than its nearest.
@@ -31,12 +31,13 @@ GRAPH_DEGREE = 16
 
 @dataclass
 class Index:
-    """Centroids with their graph, the sample, and the ratio of distances within which lists are searched."""
+    """Centroids with their graph, the sample, its lists, and the ratio of distances within which lists are searched."""
 
     centroids: np.ndarray
     graph: np.ndarray
     sample: np.ndarray
     sample_ids: np.ndarray
+    stored: np.ndarray  # which lists hold each vector of the sample
     longest: float
     ratio: float
 
@@ -52,8 +53,11 @@ class Index:
         near = np.take_along_axis(away, nearest, 1)
         return [row[own <= own[0] * BOUNDARY + 1e-12] for row, own in zip(nearest, near, strict=True)]
 
-    def search_lists(self, query: np.ndarray) -> np.ndarray:
-        """The lists to search: a walk from the first centroid to ever nearer ones, then on to all within the ratio."""
+    def search_lists(self, query: np.ndarray, neighbours: int) -> np.ndarray:
+        """The lists to search: a walk from a few centroids to ever nearer ones, then on to all within the ratio.
+
+        If these hold few vectors, the next nearest are searched as well.
+        """
         seen = np.zeros(len(self.centroids), bool)
         away = np.full(len(self.centroids), np.inf)
         front = np.arange(0, len(seen), max(1, len(seen) // 8))
@@ -65,7 +69,12 @@ class Index:
             good = good if len(good) else np.array([away.argmin()]) if away.argmin() in front else good
             front = np.unique(self.graph[good])
             front = front[~seen[front]]
-        return np.flatnonzero(away <= away.min() * self.ratio + 1e-12)
+        near = np.flatnonzero(away <= away.min() * self.ratio + 1e-12)
+        if self.stored[:, near].any(axis=1).sum() <= neighbours:
+            order = np.argsort(distances(query[None], self.centroids)[0])
+            held = np.cumsum(self.stored[:, order].sum(axis=0))
+            near = order[: int(np.searchsorted(held, REPLICAS * (neighbours + 1))) + 1]
+        return near
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -90,11 +99,11 @@ def fit(vectors: DataFrame, neighbours: int) -> Index:
     total, longest = vectors.agg(F.count("*"), F.max(F.sqrt(F.aggregate("vec", F.lit(0.0), lambda s, x: s + x * x)))).first()
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
     sample = np.array(rows["vec"].tolist(), np.float64).reshape(len(rows), -1)
-    index = Index(np.zeros((0, 1)), np.zeros((0, 1), int), sample, rows["vec_id"].to_numpy(), longest or 1.0, 1.0)
+    index = Index(np.zeros((0, 1)), np.zeros((0, 1), int), sample, rows["vec_id"].to_numpy(), np.zeros((0, 0), bool), longest or 1.0, 1.0)
     if not len(sample):
         return index
     points = index.lifted(sample)
-    index.centroids = balanced_centroids(points, int(np.clip(round(total**0.5), 1, min(MOST_LISTS, len(sample)))))
+    index.centroids = balanced_centroids(points, int(np.clip(round(total**0.5 / 4), 1, MOST_LISTS)))
     index.graph = np.argsort(distances(index.centroids, index.centroids), axis=1)[:, : GRAPH_DEGREE + 1]
 
     # The ratio at which the sample's own neighbours lie in the lists searched.
@@ -105,6 +114,9 @@ def fit(vectors: DataFrame, neighbours: int) -> Index:
     near = np.argsort(-(queries @ points.T), axis=1)[:, 1 : k + 1]
     away = distances(queries, index.centroids)
     stored = index.lists_of(sample)
+    index.stored = np.zeros((len(sample), len(index.centroids)), bool)
+    for k, lists in enumerate(stored):
+        index.stored[k, lists] = True
     needed = [away[q, stored[v]].min() / max(away[q].min(), 1e-12) for q in range(len(queries)) for v in near[q]]
     index.ratio = float(np.quantile(needed, REACH)) if needed else 1.0
     return index
@@ -137,14 +149,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20) -> Dat
             if not batch.num_rows:
                 continue
             vectors, ids = _matrix(batch.column(1)), batch.column(0).to_numpy()
-            # The k-th best of the sample bounds the k-th best of all from below.
-            least = np.full(len(ids), -np.inf)
-            if len(index.sample) > neighbours:
-                for k in range(0, len(ids), 512):
-                    scores = np.where(index.sample_ids == ids[k : k + 512, None], -np.inf, vectors[k : k + 512] @ index.sample.T)
-                    least[k : k + 512] = np.partition(scores, -neighbours, axis=1)[:, -neighbours]
             units = np.hstack([vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.zeros((len(ids), 1))])
-            lists = [index.search_lists(q) for q in units]
+            lists = [index.search_lists(q, neighbours) for q in units]
+            # The k-th best of the sample's vectors in these lists bounds the k-th best of all from below.
+            least = np.full(len(ids), -np.inf)
+            for k, own in enumerate(lists):
+                scores = index.sample[index.stored[:, own].any(axis=1) & (index.sample_ids != ids[k])] @ vectors[k]
+                if len(scores) >= neighbours:
+                    least[k] = np.partition(scores, -neighbours)[-neighbours]
             rows = pa.array(np.repeat(np.arange(len(lists)), [len(x) for x in lists]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(lists)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(least).take(rows)], ["list", "vec_id", "vec", "least"]
