@@ -30,10 +30,14 @@ SIMILARITY = 80  # per cent
 #: 25 bands of 5 samples miss a pair of similarity 0.8 once in 20,000 times.
 BANDS, ROWS = 25, 5
 SKETCH_BITS = 512
-#: Pairs are confirmed from an estimated similarity this much below the one asked for, over five standard errors.
-MARGIN = 0.2
+#: Pairs are confirmed from an estimated similarity this much below the one asked for, over four standard errors.
+MARGIN = 0.15
 #: Texts of a bucket that are compared with others in one task.
 BLOCK = 4096
+#: Texts of another component that a text is confirmed against, the nearest by sketch, in each common bucket.
+NEAREST = 3
+#: Bits of the filter that keeps texts nobody asks for out of a shuffle, 8 MB.
+FILTER_BITS = 1 << 26
 
 _SAMPLES = BANDS * ROWS
 _FACTORS = ta.mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -113,10 +117,20 @@ def _alike(a: str, b: str) -> Column:
 def confirm(pairs: DataFrame, docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
 
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().select((slot + 1).alias("slot"))
+    parts = wanted.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    filled = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for part, bits in zip(*parts.toArrow().to_pydict().values(), strict=True):
+        filled[part - 1] = np.frombuffer(bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(filled.reshape(-1))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [s.tobytes() for s in shingle_sets(batch.column(1), size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], ["id", "shingles"])
+            slots = batch.column(1).to_numpy()
+            asked = pa.array((shared.value[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1)
+            made = [s.tobytes() for s in shingle_sets(batch.column(2).filter(asked), size)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(asked), pa.array(made, pa.binary())], ["id", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,8 +142,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, size: int = SHINGLE) -> DataFrame
                 keep.append(100 * common >= SIMILARITY * (len(both) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, F.col("id") == F.col("_id"), "left_semi")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id IS NOT NULL").select("id", slot.alias("slot"), "text")
     full = materialize(texts.mapInArrow(sets, "id long, shingles binary"), "sets")
     first, second = (full.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     joined = pairs.join(first, "a").join(second, "b").select("a", "b", "set_a", "set_b")
@@ -169,23 +182,70 @@ def _pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
 
 
+def _nearest_of_each(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (asking id, id) of one block: for each asking text the ``NEAREST`` texts of every other component whose sketches are like its own."""
+    ids, component, odd, asks = rows
+    a, b, found = np.flatnonzero(~asks), np.flatnonzero(asks), []
+    for k in range(0, len(b), max(1, (1 << 17) // max(1, len(a)))):
+        part = b[k : k + max(1, (1 << 17) // max(1, len(a)))]
+        away = sum(np.bitwise_count(odd[part, None, w] ^ odd[None, a, w]).astype(np.int16) for w in range(odd.shape[1]))
+        x, y = np.nonzero((away <= most_differing_bits(SIMILARITY / 100 - MARGIN)) & (component[part, None] != component[None, a]))
+        order = np.lexsort((away[x, y], component[a[y]], x))
+        x, y = x[order], y[order]
+        run = np.flatnonzero(np.concatenate([[True], (x[1:] != x[:-1]) | (component[a[y[1:]]] != component[a[y[:-1]]])])) if len(x) else np.zeros(0, int)
+        near = np.arange(len(x)) - np.repeat(run, np.diff(np.append(run, len(x)))) < NEAREST
+        found.append((ids[part[x[near]]], ids[a[y[near]]]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (ids[:0], ids[:0])
+
+
 def _remaining_pairs(members: DataFrame, found: DataFrame, odd: DataFrame) -> DataFrame:
     """Pairs in a common bucket that are in different components and have like sketches.
 
     Texts outside a bucket's largest component are compared with all of the
-    bucket, which is dealt into blocks.
+    bucket. Both sides are dealt into blocks, so a task holds two blocks at most.
     """
     own = members.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     shares = own.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = shares.groupBy("key").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.count("*").alias("kinds"))
-    mixed = mixed.where("kinds > 1").select("key", F.col("largest.component").alias("largest"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    rows = own.join(materialize(mixed, "mixed"), "key").join(odd, "id")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    all_rows = rows.select("key", block.alias("block"), F.col("id").alias("a"), F.col("component").alias("in_a"), F.col("odd").alias("odd_a"))
-    others = rows.where(F.col("component") != F.col("largest")).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    others = others.select("key", "block", F.col("id").alias("b"), F.col("component").alias("in_b"), F.col("odd").alias("odd_b"))
-    same = (all_rows["key"] == others["key"]) & (all_rows["block"] == others["block"])
-    return _pairs(all_rows.join(others, same & (F.col("in_a") != F.col("in_b")) & _alike("odd_a", "odd_b")).select("a", "b"))
+    blocks = [F.ceil(n / BLOCK).cast("int").alias(c) for n, c in ((F.col("n"), "blocks"), (F.col("n") - F.col("largest.n"), "asking_blocks"))]
+    mixed = materialize(mixed.where("kinds > 1").select("key", F.col("largest.component").alias("largest"), *blocks), "mixed")
+    rows = own.join(mixed, "key").join(odd, "id")
+
+    def dealt(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    columns = ["key", "block", "asking_block", "id", "component", "odd", "asks"]
+    all_rows = rows.withColumn("block", dealt("blocks")).withColumn("asking_block", every("asking_blocks")).withColumn("asks", F.lit(False))
+    asking = rows.where(F.col("component") != F.col("largest")).withColumn("block", every("blocks")).withColumn("asking_block", dealt("asking_blocks"))
+    place = ["key", "block", "asking_block"]
+    together = all_rows.select(columns).union(asking.withColumn("asks", F.lit(True)).select(columns)).repartition(*place).sortWithinPartitions(*place)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in _with_end(batches):
+            if batch is not None:
+                sketch = batch.column(5).flatten().to_numpy().reshape(batch.num_rows, -1).view(np.uint64)
+                new = [np.stack([batch.column(k).to_numpy() for k in range(3)], axis=1), batch.column(3).to_numpy(), batch.column(4).to_numpy(), sketch, batch.column(6).to_numpy(zero_copy_only=False)]
+                held = new if held is None else [np.concatenate(x) for x in zip(held, new, strict=True)]
+            if held is None:
+                continue
+            at = held[0]
+            bounds = [0, *(np.flatnonzero((at[1:] != at[:-1]).any(axis=1)) + 1), *([len(at)] if batch is None else [])]
+            pairs = [_nearest_of_each([x[i:j] for x in held[1:]]) for i, j in zip(bounds, bounds[1:])]
+            held = [x[bounds[-1] :] for x in held]
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*pairs, strict=True)], ["a", "b"])
+
+    return _pairs(together.mapInArrow(run, "a long, b long"))
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    """The batches that have rows, then None."""
+    yield from (b for b in batches if b.num_rows)
+    yield None
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:

@@ -167,7 +167,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     part = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS))
     counts = pieces.groupBy("length", part.alias("part")).agg(F.count("*").alias("n"))
     ahead = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
-    table = counts.withColumn("ahead", ahead).toPandas()  # PARTS rows per length at most
+    table = counts.withColumn("ahead", ahead).toArrow().to_pandas()  # PARTS rows per length at most
     histogram = np.bincount(table["length"], table["n"], capacity + 1).astype(np.int64)
 
     # For pieces of one length, by rank: the first rank, sequence and offset of each configuration that holds it.

@@ -195,7 +195,7 @@ MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 def train(docs: DataFrame) -> dict:
     """The models by language, from the n-gram counts of all ``docs``."""
     models = {}
-    for lang, part in count_ngrams(docs).toPandas().groupby("lang", dropna=False):
+    for lang, part in count_ngrams(docs).toArrow().to_pandas().groupby("lang", dropna=False):
         models[lang if isinstance(lang, str) else None] = kneser_ney(part["code"].to_numpy(), part["n"].to_numpy())
     return models
 

@@ -28,8 +28,8 @@ from starmart.session import materialize
 
 CLASSES = 1024
 ENDINGS = 64
-#: Most frequent words whose counts every task holds, 4 MB.
-LEXICON = 1 << 18
+#: Most frequent words whose counts every task holds, 1.5 MB.
+LEXICON = 1 << 16
 DIMENSIONS = 32
 NOISE = 20
 STEPS = 250
@@ -82,13 +82,13 @@ class Lexicon:
 def lexicon(counts: DataFrame) -> Lexicon:
     """The ``LEXICON`` most frequent words of ``counts``; END is always among them."""
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    top = counts.orderBy(F.desc(F.col("word") == END), F.desc("n"), "word").limit(LEXICON).toPandas()
+    top = counts.orderBy(F.desc(F.col("word") == END), F.desc("n"), "word").limit(LEXICON).toArrow().to_pandas()
     words, endings, n = (top[c].to_numpy(np.int64) for c in ("word", "ending", "n"))
     if not len(words):
         words, endings, n = np.array([END]), np.array([0]), np.array([0])
     alone = CLASSES - ENDINGS
     classes = np.where(np.arange(len(words)) < alone, np.arange(len(words)), alone + endings)
-    by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toPandas()
+    by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toArrow().to_pandas()
     size = np.zeros(ENDINGS)
     size[by_ending["ending"].to_numpy(np.int64)] = by_ending["n"] + ADDED * by_ending["v"]
     np.subtract.at(size, endings[:alone], n[:alone] + ADDED)
@@ -109,7 +109,7 @@ def count_neighbours(docs: DataFrame, shared) -> np.ndarray:
         at = np.flatnonzero(table)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(table[at])], ["pair", "n"])
 
-    pairs = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     table = np.zeros(CLASSES * CLASSES)
     table[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
     return table.reshape(CLASSES, CLASSES)

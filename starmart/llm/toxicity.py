@@ -202,13 +202,13 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     blamed = blamed.withColumn("place", F.row_number().over(Window.partitionBy("row").orderBy(F.desc("odds"), "word")))
     marks = blamed.where(F.col("place") <= BLAMED_WORDS).groupBy("word").agg(F.max("bad").alias("bad")).orderBy(F.desc("bad"), "word").limit(SAMPLE_WORDS)
     others = words.where((F.col("good") >= 1) & (F.col("odds") < 1)).orderBy(F.desc(F.log("good") + F.pmod(F.xxhash64("word"), F.lit(1000)) / 200), "word").limit(3 * SAMPLE_WORDS)
-    rows = marks.select("word", F.lit(1).alias("y")).union(others.select("word", F.lit(0))).toPandas()
+    rows = marks.select("word", F.lit(1).alias("y")).union(others.select("word", F.lit(0))).toArrow().to_pandas()
     if rows["y"].nunique() < 2:
         rows = rows._append([{"word": "", "y": 0}, {"word": "", "y": 1}], ignore_index=True)
     table, bias = _fit_words(rows["word"].tolist(), rows["y"].to_numpy())
 
     measured = ta.map_texts(texts, lambda c: dict(zip("abcd", features(c, table, bias).T, strict=True)), "a double, b double, c double, d double", "f")
-    rows = measured.select("toxic", "f.*").toPandas()
+    rows = measured.select("toxic", "f.*").toArrow().to_pandas()
     texts.unpersist()
     toxic = rows.pop("toxic").to_numpy()
     share = np.array([counts[y] / sampled[y] for y in (0, 1)])[toxic]
