@@ -18,7 +18,7 @@ PENDING_PREFIX = "tobeprocessed"
 # First key segment of a claimed file.
 CLAIMED_SEGMENT = "processing"
 # A readable key: processing/, four non-empty folders, then a Parquet file name.
-READABLE_KEY = r"^processing/[^/]+/[^/]+/[^/]+/[^/]+/[^/]+\.parquet$"
+READABLE_KEY = r"^processing/[^/]+/[^/]+/[^/]+/[^/]+/[^/]+\.parquet\z"
 # A key with dated folders: status/yyyy/mm/dd/hh/ and then at least one more character.
 DATED_KEY = r"^[^/]+/([0-9]{4})/([0-9]{2})/([0-9]{2})/([0-9]{2})/.+$"
 

@@ -17,7 +17,6 @@ from starmart.jobs import common
 from starmart.jobs.common import counter_sql, runtime_sql
 from starmart.jobs.star import star_ctes
 from starmart.operators.counters import TABLE_COUNTERS, apply_updates, counter_state, updates_frame
-from starmart.operators.lookup import broadcast_if_small
 from starmart.plans import star
 from starmart.session import new_work_dir
 from starmart.sources.feeds import FEED_SCHEMAS, FILE_PATH
@@ -339,7 +338,7 @@ def incremental_key_continuation(spark: SparkSession, folder: str) -> DataFrame:
     listing = common.read_table(spark, folder, "file_manifest").select(
         F.col("path").alias(FILE_PATH), F.regexp_extract("key", DATE_FOLDERS, 1).alias("_date")
     )
-    dated = rows.join(broadcast_if_small(listing), FILE_PATH, "left")
+    dated = rows.join(listing, FILE_PATH, "left")
     batch = F.when((F.col("_date") != "") & (F.col("_date") < SECOND_BATCH_FROM), 0).otherwise(1)
     batched = dated.withColumn(star.BATCH, batch.cast("int")).drop(FILE_PATH, "_date")
     offset = common.counters(spark, folder)["media_details_starting_sk"]

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from starmart.jobs import common
 from starmart.jobs.star import star_ctes
-from starmart.operators.lookup import broadcast_if_small
 from starmart.plans import star
 
 # How many people the credit ranking keeps.
@@ -42,7 +41,7 @@ def genre_decade_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     s = star.build_star(common.feeds(spark, folder), common.counters(spark, folder))
     details = s.media_details_dim.select("media_details_sk", "media_id", "genre")
-    starts = broadcast_if_small(s.starting_date_dim)
+    starts = s.starting_date_dim
     facts = s.media_fact.join(details, "media_details_sk", "inner").join(starts, "starting_date_sk", "left")
     decade = (F.floor(F.col("starting_year") / 10) * 10).cast("int")
     return facts.groupBy("genre", decade.alias("decade")).agg(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from starmart.jobs import common
 from starmart.jobs.common import counter_sql, runtime_sql, trunc_int_sql
 from starmart.operators.keys import high_water_mark
-from starmart.operators.lookup import broadcast_if_small
 from starmart.operators.lookup import default_unknown_key as unknown
 from starmart.plans import star
 from starmart.sources.feeds import Feeds
@@ -351,8 +350,8 @@ def default_unknown_key(spark: SparkSession, folder: str) -> DataFrame:
     s = series.select(F.col("series_episode_id").alias("tconst"), "series_details_sk")
     y0 = starts.select(F.col("starting_year").alias("startYear"), "starting_date_sk")
     y1 = ends.select(F.col("ending_year").alias("endYear"), "ending_date_sk")
-    joined = b.join(s, "tconst", "left").join(broadcast_if_small(y0), "startYear", "left").join(
-        broadcast_if_small(y1), "endYear", "left"
+    joined = b.join(s, "tconst", "left").join(y0, "startYear", "left").join(
+        y1, "endYear", "left"
     )
     return joined.select(
         "tconst",
@@ -386,7 +385,7 @@ def votes_by_start_year(basics: DataFrame, ratings: DataFrame, starts: DataFrame
     """
     keyed = (
         basics.select("tconst", "startYear")
-        .join(broadcast_if_small(starts.withColumnRenamed("starting_year", "startYear")), "startYear", "left")
+        .join(starts.withColumnRenamed("starting_year", "startYear"), "startYear", "left")
         .select(unknown("starting_date_sk").alias("starting_date_sk"), F.col("startYear").alias("starting_year"), "tconst")
         .distinct()
     )
@@ -412,8 +411,8 @@ def fact_denormalized(spark: SparkSession, folder: str) -> DataFrame:
     f = s.media_fact
     return (
         f.join(d, "media_details_sk", "left")
-        .join(broadcast_if_small(y0), "starting_date_sk", "left")
-        .join(broadcast_if_small(y1), "ending_date_sk", "left")
+        .join(y0, "starting_date_sk", "left")
+        .join(y1, "ending_date_sk", "left")
         .join(se, "series_details_sk", "left")
         .select(
             "media_id", "primary_title", "genre", "starting_year", "ending_year", "series_parent_id",

@@ -105,34 +105,6 @@ def assign_keys(
     )
 
 
-def assign_small_domain_keys(
-    df: DataFrame,
-    order_by: Sequence[str],
-    key: str,
-    offset: int,
-    max_values: int = 1_000,
-    work_dir: str | None = None,
-) -> DataFrame:
-    """``assign_keys`` for a table of distinct values that is usually tiny (years, say).
-
-    At most ``max_values + 1`` rows are fetched; when that many exist the
-    general range-partitioned path takes over, so the driver never holds more
-    than the bound. Values are ordered ascending with NULLs first, as Spark
-    orders them, which for the integer and date columns this is meant for is
-    Python's order.
-    """
-    columns = list(order_by) + [c for c in df.columns if c not in order_by]
-    rows = df.select(*columns).limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        return assign_keys(df, order_by, key, offset, work_dir=work_dir)
-    n = len(order_by)
-    rows.sort(key=lambda r: tuple((v is not None, v) for v in tuple(r)[:n]))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*columns).schema.fields)
-    keyed = [(int(offset) + i + 1, *tuple(r)) for i, r in enumerate(rows)]
-    out = local_frame(df.sparkSession, keyed, f"{key} bigint, {schema}")
-    return out.select(key, *df.columns)
-
-
 def assign_group_keys(
     df: DataFrame,
     group_by: Sequence[str],

@@ -10,17 +10,6 @@ from pyspark.sql import functions as F
 
 # Key that stands for "unknown" in the fact.
 UNKNOWN_KEY = 1
-# Largest lookup table (in rows) that is shipped whole to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` is proven to hold at most ``max_rows`` rows.
-
-    Counts ``df`` (cheap for a materialised table). A larger table is left to
-    the optimizer, which then shuffles both sides.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def default_unknown_key(key: Column | str) -> Column:

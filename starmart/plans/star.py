@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import prefix_columns
 from starmart.functions.runtime import runtime_hours, runtime_seconds, truncate_to_int
-from starmart.operators.keys import assign_keys, assign_small_domain_keys
-from starmart.operators.lookup import broadcast_if_small, default_unknown_key, fanout_left_join
+from starmart.operators.keys import assign_keys
+from starmart.operators.lookup import default_unknown_key, fanout_left_join
 from starmart.sources.feeds import FEED_SCHEMAS, ROW_IDENTITY, Feeds
 
 BATCH = "_batch"
@@ -88,17 +88,9 @@ def year_dim(
     basics: DataFrame, year: str, key: str, out: str, offset: int, batched: bool = False,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Key the distinct non-null values of a year column, ascending.
-
-    Distinct years of one load are few, so they are numbered on the driver when
-    there are at most a thousand of them, and range-partitioned beyond that;
-    many batches at once always take the range-partitioned path.
-    """
+    """Key the distinct non-null values of a year column, ascending."""
     years = basics.select(*_b(batched), F.col(year)).where(F.col(year).isNotNull()).distinct()
-    if batched:
-        keyed = assign_keys(years, _b(batched) + [year], key, offset, name=key, work_dir=work_dir)
-    else:
-        keyed = assign_small_domain_keys(years, [year], key, offset, work_dir=work_dir)
+    keyed = assign_keys(years, _b(batched) + [year], key, offset, name=key, work_dir=work_dir)
     return keyed.select(key, F.col(year).cast("int").alias(out), *_b(batched))
 
 
@@ -292,8 +284,8 @@ def lookup_keys(
         b = b.distinct()
     d = details.select(*bk, F.col("media_id").alias("tconst"), "media_details_sk")
     s = series.select(*bk, F.col("series_episode_id").alias("tconst"), "series_details_sk")
-    y0 = broadcast_if_small(starts.select(*bk, F.col("starting_year").alias("startYear"), "starting_date_sk"))
-    y1 = broadcast_if_small(ends.select(*bk, F.col("ending_year").alias("endYear"), "ending_date_sk"))
+    y0 = starts.select(*bk, F.col("starting_year").alias("startYear"), "starting_date_sk")
+    y1 = ends.select(*bk, F.col("ending_year").alias("endYear"), "ending_date_sk")
     # Year keys come from small lookup tables, before any shuffle on the title id.
     b = b.join(y0, bk + ["startYear"], "left").join(y1, bk + ["endYear"], "left")
     # Every known title has its details rows, so the details join is inner: adaptive

@@ -27,7 +27,6 @@ from starmart.functions.paths import (
     split_uri,
     uri_of,
 )
-from starmart.operators.lookup import broadcast_if_small
 from starmart.session import local_frame
 from starmart.sources.feeds import FEED_NAMES, FILE_PATH
 
@@ -102,7 +101,7 @@ def readable_rows(rows: DataFrame, files: DataFrame, only_claimed_now: bool = Fa
     if only_claimed_now:
         readable = readable.where(F.col("claimed_now"))
     readable = readable.select(F.col("path").alias(FILE_PATH), "claimed_now")
-    return rows.join(broadcast_if_small(readable), FILE_PATH, "inner")
+    return rows.join(readable, FILE_PATH, "inner")
 
 
 def feed_readiness(manifest: DataFrame, ledger: DataFrame | None = None) -> DataFrame:

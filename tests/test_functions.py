@@ -107,3 +107,8 @@ def test_counter_updates_set_values_and_null_keeps(spark):
     assert "media_type_starting_sk" not in after
     assert read_counters(table)["media_details_starting_sk"] == 10
     assert read_counters(None)["ending_date_sk"] == 1
+
+
+def test_text_rules_do_not_pass_over_a_final_newline(spark):
+    rows = spark.createDataFrame([("90\n",), ("90",)], "text string")
+    assert [r[0] for r in rows.select(decimal_text("text")).collect()] == [None, 90.0]
