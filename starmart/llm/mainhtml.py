@@ -25,13 +25,15 @@ WORD = re.compile(r"[a-z]+")
 
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg"}
-#: Elements that never hold the article's text.
-LEFT_OUT = RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "object"}
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+#: Elements that do not end the block they stand in.
+WITHIN = INLINE | RAW
+#: Elements that never hold the article's text.
+LEFT_OUT = RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "object"}
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Words in a class, id or role that mark what is not the article.
 NOISE = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
@@ -57,7 +59,7 @@ class Page:
             name = (tag[2] or "").lower()
             if not name:
                 continue
-            if name not in INLINE:
+            if name not in WITHIN:
                 self.block += 1
             elif name == "br":
                 self.text(" ")
@@ -79,7 +81,7 @@ class Page:
             self.texts.append((self.open[-1], self.block, self.links > 0, text))
 
     def start(self, name: str, attributes: str) -> None:
-        if name not in INLINE and "p" in (self.tags[k] for k in self.open[-8:]):
+        if name not in WITHIN and "p" in (self.tags[k] for k in self.open[-8:]):
             self.close("p")  # a new block ends an open paragraph
         noisy = name in LEFT_OUT
         if attributes and not noisy and name not in ("html", "body", "article", "main"):

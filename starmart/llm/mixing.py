@@ -76,7 +76,7 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, budget: float = BUDGET, seed:
     totals = materialize(source_targets(sized, weights, budget), "targets")
     same = sized["source"].eqNullSafe(totals["source"])
     rows = sized.join(totals, same).select(sized["*"], "source_size", "target")
-    rows = rows.withColumn("rate", F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0)))
+    rows = rows.withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
     rows = rows.withColumn("large", F.col("size") * LARGE_SHARE > F.col("source_size"))
 
     # At most LARGE_SHARE documents of a source are large.
@@ -87,7 +87,7 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, budget: float = BUDGET, seed:
 
     small = rows.where(~F.col("large")).join(settled, F.col("source").eqNullSafe(F.col("_source")), "left")
     remaining = F.col("target") - F.coalesce("large_taken", F.lit(0))
-    rate = remaining / (F.col("source_size") - F.coalesce("large_size", F.lit(0)))
+    rate = F.try_divide(remaining, F.col("source_size") - F.coalesce("large_size", F.lit(0)))
     small = small.withColumn("rate", F.coalesce(F.least(F.greatest(rate, F.lit(0.0)), F.lit(float(MOST_COPIES))), F.lit(0.0)))
     small = small.withColumn("class", F.floor(F.log2(F.col("size") + 1) * 4)).withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(PARTS)))
     part = ["source", "class", "part"]

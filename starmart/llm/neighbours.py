@@ -98,7 +98,7 @@ def fit(vectors: DataFrame, neighbours: int) -> Index:
     """Fit the index on a sample of ``SAMPLE`` vectors drawn by hash."""
     total, longest = vectors.agg(F.count("*"), F.max(F.sqrt(F.aggregate("vec", F.lit(0.0), lambda s, x: s + x * x)))).first()
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow().to_pandas()
-    sample = np.array(rows["vec"].tolist(), np.float64).reshape(len(rows), -1)
+    sample = np.array(rows["vec"].tolist(), np.float64).reshape(len(rows), -1 if len(rows) else 1)
     index = Index(np.zeros((0, 1)), np.zeros((0, 1), int), sample, rows["vec_id"].to_numpy(), np.zeros((0, 0), bool), longest or 1.0, 1.0)
     if not len(sample):
         return index

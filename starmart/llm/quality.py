@@ -30,6 +30,8 @@ CLASSES = 1 << BITS
 #: How many spreads from its language's median a document's log-perplexity may lie,
 #: below and above. A spread is half the distance between the 16th and 84th percentile.
 BAND = (6.0, 8.0)
+#: Least spread, so that very even texts do not make a narrow band.
+LEAST_SPREAD = 0.01
 #: Characters for which a text's perplexity is taken as settled; shorter texts get a wider band.
 SETTLED_CHARS = 1000
 #: Languages whose counts one task holds at a time.
@@ -246,7 +248,7 @@ def judge(measured: DataFrame, bands: DataFrame, quality: str = "quality") -> Da
     q = F.col(quality)
     bands = bands.select(F.col("lang").alias("_lang"), "middle", "spread")
     failed = (q["n_words"] < 20) | (100 * q["n_repeat_words"] > 30 * q["n_words"])
-    away = (q["log_perplexity"] - F.col("middle")) / F.greatest("spread", F.lit(1e-3))
+    away = (q["log_perplexity"] - F.col("middle")) / F.greatest("spread", F.lit(LEAST_SPREAD))
     away = away * F.sqrt(F.least(q["n_chars"], F.lit(SETTLED_CHARS)) / SETTLED_CHARS)
     kept = ~failed & F.coalesce(away.between(-BAND[0], BAND[1]), F.lit(False))
     return measured.join(bands, measured["lang"].eqNullSafe(bands["_lang"]), "left").select(
