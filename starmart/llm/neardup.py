@@ -268,14 +268,19 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     links = materialize(links, "links")
     found = components(links)
     more = confirm(materialize(_remaining_pairs(members, found, odd), "pairs"), docs, size)
-    found = components(links.union(more))
+    # The later links join whole components, so only those are searched again.
+    for c in "ab":
+        named = found.select(F.col("id").alias(c), F.col("component").alias(f"in_{c}"))
+        more = more.join(named, c, "left")
+    joined = components(more.select(F.coalesce("in_a", "a").alias("a"), F.coalesce("in_b", "b").alias("b")))
 
     alike = classes.where("copies > 1").select(*(F.col(c).alias(f"_{c}") for c in set_of), F.col("id").alias("first"))
     alike = materialize(alike, "copies")
     same = (F.col("set_a") == F.col("_set_a")) & (F.col("set_b") == F.col("_set_b")) & (F.col("n_shingles") == F.col("_n_shingles"))
     nodes = marked.join(alike, same, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("node"))
+    nodes = nodes.join(found, F.col("node") == F.col("id"), "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("node"))
     component = F.coalesce("component", "node")
-    out = nodes.join(found, F.col("node") == F.col("id"), "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    out = nodes.join(joined, F.col("node") == F.col("id"), "left").select("doc_id", "n_shingles", component.alias("component_id"))
     return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
