@@ -4,13 +4,17 @@ A text's set is its distinct runs of ``SHINGLE`` words. Texts with equal sets
 form one class, and one text stands for it from then on. Bands of MinHash
 samples put similar texts into common buckets; an odd sketch, a bitmap of the
 parities of the samples' hashes, tells from the number of differing bits
-whether a pair can be as similar as asked. What remains is confirmed on the
-full sets, and links are followed to connected components.
+whether a pair can be as similar as asked. A second bitmap, of the parities of
+the whole set's hashes, never differs in more bits than the sets in shingles,
+so it rules pairs out for certain. What remains is confirmed on the full sets,
+and links are followed to connected components.
 
 No bucket is expanded into all its pairs. First every text is compared with one
 text of each of its buckets, which already connects a group of near copies.
 Then only texts that are still in different components are compared with each
-other, in blocks of bounded size.
+other, in blocks of bounded size: first each with the nearest texts of every
+other component, which joins nearly all that belong together, then with all
+texts of the components that are still apart.
 """
 
 from __future__ import annotations
@@ -30,16 +34,18 @@ SIMILARITY = 80  # per cent
 #: 25 bands of 5 samples miss a pair of similarity 0.8 once in 20,000 times.
 BANDS, ROWS = 25, 5
 SKETCH_BITS = 512
+SET_BITS = 1024
 #: Pairs are confirmed from an estimated similarity this much below the one asked for, over four standard errors.
 MARGIN = 0.15
 #: Texts of a bucket that are compared with others in one task.
 BLOCK = 4096
-#: Texts of another component that a text is confirmed against, the nearest by sketch, in each common bucket.
+#: Texts of another component that a text is confirmed against first, the nearest by sketch, in each common bucket.
 NEAREST = 3
 #: Bits of the filter that keeps texts nobody asks for out of a shuffle, 8 MB.
 FILTER_BITS = 1 << 26
 
 _SAMPLES = BANDS * ROWS
+_SKETCH_WORDS, _SET_WORDS = SKETCH_BITS // 64, SET_BITS // 64
 _FACTORS = ta.mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = ta.mix(np.arange(1001, _SAMPLES + 1001, dtype=np.uint64))
 
@@ -75,13 +81,22 @@ def _sketch(samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.int64), np.packbits(odd, axis=1).view(np.int64)
 
 
+def set_parity(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of the parities of the set's hashes; two differ in at most as many bits as their sets in shingles."""
+    odd = np.bincount((ta.mix(shingles + np.uint64(7)) % np.uint64(SET_BITS)).astype(np.int64), minlength=SET_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def most_differing_bits(similarity: float) -> int:
     """Bits in which two sketches differ on average when the sets have this similarity."""
     return int(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * _SAMPLES * (1 - similarity))))
 
 
 def sketches(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """doc_id, n_shingles, a hash of the set in two numbers, bands, odd; texts without words have no bands."""
+    """doc_id, n_shingles, a hash of the set in two numbers, bands, odd; texts without words have no bands.
+
+    ``odd`` holds the words of the odd sketch, those of the set's parities and the set's size.
+    """
 
     def lists(values: np.ndarray, full: np.ndarray) -> pa.Array:
         ends = np.concatenate([[0], np.cumsum(full)]) * values.shape[1]
@@ -89,13 +104,15 @@ def sketches(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, marks, samples = [], [], []
+            sizes, marks, samples, whole = [], [], [], []
             for shingles in shingle_sets(batch.column(1), size):
                 sizes.append(len(shingles))
                 marks.append((shingles.sum(dtype=np.uint64), ta.mix(shingles + np.uint64(1)).sum(dtype=np.uint64)))
                 if len(shingles):
                     samples.append(minhash(shingles))
+                    whole.append(np.append(set_parity(shingles), len(shingles)))
             keys, odd = _sketch(np.array(samples, np.uint64).reshape(-1, _SAMPLES))
+            odd = np.concatenate([odd, np.array(whole, np.int64).reshape(-1, _SET_WORDS + 1)], axis=1)
             marks, full = np.array(marks, np.uint64).view(np.int64).reshape(-1, 2), np.array(sizes, np.int64) > 0
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks[:, 0]), pa.array(marks[:, 1]), lists(keys, full), lists(odd, full)],
@@ -108,10 +125,15 @@ def sketches(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
 
 
 def _alike(a: str, b: str) -> Column:
-    """Whether the sketches in columns ``a`` and ``b`` differ in few enough bits."""
-    words = range(1, SKETCH_BITS // 64 + 1)
-    differing = sum((F.bit_count(F.element_at(a, k).bitwiseXOR(F.element_at(b, k))) for k in words), F.lit(0))
-    return differing <= most_differing_bits(SIMILARITY / 100 - MARGIN)
+    """Whether the texts with ``odd`` in columns ``a`` and ``b`` can be similar enough."""
+
+    def differing(first: int, words: int) -> Column:
+        places = range(first + 1, first + words + 1)
+        return sum((F.bit_count(F.element_at(a, k).bitwiseXOR(F.element_at(b, k))) for k in places), F.lit(0))
+
+    likely = differing(0, _SKETCH_WORDS) <= most_differing_bits(SIMILARITY / 100 - MARGIN)
+    sizes = F.element_at(a, -1) + F.element_at(b, -1)
+    return likely & (differing(_SKETCH_WORDS, _SET_WORDS) * (100 + SIMILARITY) <= sizes * (100 - SIMILARITY))
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, size: int = SHINGLE) -> DataFrame:
@@ -182,24 +204,35 @@ def _pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
 
 
-def _nearest_of_each(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (asking id, id) of one block: for each asking text the ``NEAREST`` texts of every other component whose sketches are like its own."""
+def _like_pairs(rows: list[np.ndarray], nearest: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (asking id, id) of one block that can be similar enough and are in different components.
+
+    With ``nearest``, each asking text gets only so many texts of every other
+    component, those whose sketches are most like its own.
+    """
     ids, component, odd, asks = rows
-    a, b, found = np.flatnonzero(~asks), np.flatnonzero(asks), []
-    for k in range(0, len(b), max(1, (1 << 17) // max(1, len(a)))):
-        part = b[k : k + max(1, (1 << 17) // max(1, len(a)))]
-        away = sum(np.bitwise_count(odd[part, None, w] ^ odd[None, a, w]).astype(np.int16) for w in range(odd.shape[1]))
+    a, b = np.flatnonzero(~asks), np.flatnonzero(asks)
+    step = max(1, (1 << 17) // max(1, len(a)))
+    for part in (b[k : k + step] for k in range(0, len(b), step)):
+        away = sum(np.bitwise_count(odd[part, None, w] ^ odd[None, a, w]).astype(np.int16) for w in range(_SKETCH_WORDS))
         x, y = np.nonzero((away <= most_differing_bits(SIMILARITY / 100 - MARGIN)) & (component[part, None] != component[None, a]))
-        order = np.lexsort((away[x, y], component[a[y]], x))
-        x, y = x[order], y[order]
-        run = np.flatnonzero(np.concatenate([[True], (x[1:] != x[:-1]) | (component[a[y[1:]]] != component[a[y[:-1]]])])) if len(x) else np.zeros(0, int)
-        near = np.arange(len(x)) - np.repeat(run, np.diff(np.append(run, len(x)))) < NEAREST
-        found.append((ids[part[x[near]]], ids[a[y[near]]]))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (ids[:0], ids[:0])
-
-
-def _remaining_pairs(members: DataFrame, found: DataFrame, odd: DataFrame) -> DataFrame:
-    """Pairs in a common bucket that are in different components and have like sketches.
+        one, other = odd[part[x]], odd[a[y]]
+        apart = np.bitwise_count(one[:, _SKETCH_WORDS:-1] ^ other[:, _SKETCH_WORDS:-1]).sum(axis=1, dtype=np.int64)
+        sizes = (one[:, -1] + other[:, -1]).astype(np.int64)
+        possible = apart * (100 + SIMILARITY) <= sizes * (100 - SIMILARITY)
+        x, y = x[possible], y[possible]
+        if nearest is not None and len(x):
+            order = np.lexsort((away[x, y], component[a[y]], x))
+            x, y = x[order], y[order]
+            run = np.flatnonzero(np.concatenate([[True], (x[1:] != x[:-1]) | (component[a[y[1:]]] != component[a[y[:-1]]])]))
+            near = np.arange(len(x)) - np.repeat(run, np.diff(np.append(run, len(x)))) < nearest
+            x, y = x[near], y[near]
+        if len(x):
+            yield ids[part[x]], ids[a[y]]
+
+
+def _remaining_pairs(members: DataFrame, found: DataFrame, odd: DataFrame, nearest: int | None) -> DataFrame:
+    """Pairs in a common bucket that are in different components and can be similar enough.
 
     Texts outside a bucket's largest component are compared with all of the
     bucket. Both sides are dealt into blocks, so a task holds two blocks at most.
@@ -234,10 +267,10 @@ def _remaining_pairs(members: DataFrame, found: DataFrame, odd: DataFrame) -> Da
                 continue
             at = held[0]
             bounds = [0, *(np.flatnonzero((at[1:] != at[:-1]).any(axis=1)) + 1), *([len(at)] if batch is None else [])]
-            pairs = [_nearest_of_each([x[i:j] for x in held[1:]]) for i, j in zip(bounds, bounds[1:])]
+            for i, j in zip(bounds, bounds[1:]):
+                for pairs in _like_pairs([x[i:j] for x in held[1:]], nearest):
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], ["a", "b"])
             held = [x[bounds[-1] :] for x in held]
-            if pairs:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*pairs, strict=True)], ["a", "b"])
 
     return _pairs(together.mapInArrow(run, "a long, b long"))
 
@@ -248,6 +281,19 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def _join_components(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found`` (id, component) after ``links`` (a, b) between texts of different components."""
+    for c in "ab":
+        named = found.select(F.col("id").alias(c), F.col("component").alias(f"in_{c}"))
+        links = links.join(named, c, "left")
+    # These links join whole components, so only those are searched again.
+    joined = components(links.select(F.coalesce("in_a", "a").alias("a"), F.coalesce("in_b", "b").alias("b")))
+    new = joined.join(found, "id", "left_anti")
+    onward = joined.select(F.col("id").alias("component"), F.col("component").alias("next"))
+    moved = found.join(onward, "component", "left").select("id", F.coalesce("next", "component").alias("component"))
+    return materialize(moved.union(new), "components")
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     """doc_id, n_shingles, component_id, kept for every row of ``docs`` (doc_id, text).
 
@@ -267,20 +313,18 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
     links = confirm(materialize(pairs.where(_alike("odd_a", "odd_b")).select("a", "b"), "pairs"), docs, size)
     links = materialize(links, "links")
     found = components(links)
-    more = confirm(materialize(_remaining_pairs(members, found, odd), "pairs"), docs, size)
-    # The later links join whole components, so only those are searched again.
-    for c in "ab":
-        named = found.select(F.col("id").alias(c), F.col("component").alias(f"in_{c}"))
-        more = more.join(named, c, "left")
-    joined = components(more.select(F.coalesce("in_a", "a").alias("a"), F.coalesce("in_b", "b").alias("b")))
+    for nearest in (NEAREST, None):
+        pairs = materialize(_remaining_pairs(members, found, odd, nearest), "pairs")
+        if pairs.isEmpty():
+            break
+        found = _join_components(found, materialize(confirm(pairs, docs, size), "links"))
 
     alike = classes.where("copies > 1").select(*(F.col(c).alias(f"_{c}") for c in set_of), F.col("id").alias("first"))
     alike = materialize(alike, "copies")
     same = (F.col("set_a") == F.col("_set_a")) & (F.col("set_b") == F.col("_set_b")) & (F.col("n_shingles") == F.col("_n_shingles"))
     nodes = marked.join(alike, same, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("node"))
-    nodes = nodes.join(found, F.col("node") == F.col("id"), "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("node"))
     component = F.coalesce("component", "node")
-    out = nodes.join(joined, F.col("node") == F.col("id"), "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    out = nodes.join(found, F.col("node") == F.col("id"), "left").select("doc_id", "n_shingles", component.alias("component_id"))
     return out.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 

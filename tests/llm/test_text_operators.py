@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -67,23 +68,45 @@ def test_pages_survive_the_archive(spark, tmp_path):
         list(warc.read_records(io.BytesIO(member + member[:-20])))
 
 
+def _linked_by_all_pairs(texts: dict[int, str | None]) -> tuple[dict, dict]:
+    """Each text's set of four-word shingles and its component, from comparing all pairs."""
+    sets = {}
+    for key, text in texts.items():
+        own = (text or "").lower().split()
+        sets[key] = {tuple(own[k : k + 4]) for k in range(max(1, len(own) - 3))} if own else set()
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    component, before = {k: k for k in sets}, None
+    while component != before:
+        before = dict(component)
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    return sets, component
+
+
 def test_near_duplicates_match_all_pairs(docs, no_docs):
     rows = {r["doc_id"]: r for r in neardup.near_duplicates(docs, 4).collect()}
-    sets = {}
-    for r in docs.collect():
-        own = (r["text"] or "").lower().split()
-        sets[r["doc_id"]] = {tuple(own[k : k + 4]) for k in range(max(1, len(own) - 3))} if own else set()
-    component = {k: k for k in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    component[a] = component[b] = min(component[a], component[b])
+    sets, component = _linked_by_all_pairs({r["doc_id"]: r["text"] for r in docs.collect()})
     assert {k: r["component_id"] for k, r in rows.items()} == component
     assert all(r["kept"] == (k == component[k]) and r["n_shingles"] == len(sets[k]) for k, r in rows.items())
     assert neardup.near_duplicates(no_docs).count() == 0
 
 
+def test_texts_near_the_least_similarity_are_linked_as_by_all_pairs(spark, monkeypatch):
+    """Made-up families whose members lie on both sides of the limit, so that the nearest texts alone don't decide."""
+    monkeypatch.setattr(neardup, "NEAREST", 1)
+    draw = random.Random(5)
+    texts = {}
+    for family in range(5):
+        words = [f"w{draw.randrange(5000)}" for _ in range(150)]
+        for member in range(40):
+            changed = list(words)
+            for _ in range(draw.randrange(2, 8)):
+                changed[draw.randrange(150)] = f"x{draw.randrange(5000)}"
+            texts[family * 40 + member] = " ".join(changed)
+    found = neardup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 4)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == _linked_by_all_pairs(texts)[1]
+
+
 def test_sequences_hold_every_token_once(docs, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = packing.pack_documents(docs, path, 256).collect()
