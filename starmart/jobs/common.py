@@ -16,10 +16,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def feed(spark: SparkSession, folder: str, name: str, with_file_path: bool = False) -> DataFrame:
-    """One conformed feed, optionally keeping its source file path."""
+def feed(
+    spark: SparkSession, folder: str, name: str, with_file_path: bool = False, row_identity: bool = False
+) -> DataFrame:
+    """One conformed feed, optionally with its source file path.
+
+    Rows that are to be numbered need ``row_identity``, which spreads identical rows over many ranges.
+    """
     keep = (FILE_PATH,) if with_file_path else ()
-    return read_feed_table(spark, table_path(folder, name), name, keep)
+    return read_feed_table(spark, table_path(folder, name), name, keep, row_identity)
 
 
 def feeds(spark: SparkSession, folder: str, with_file_path: bool = False) -> Feeds:

@@ -17,6 +17,7 @@ from starmart.jobs import common
 from starmart.jobs.common import counter_sql, runtime_sql, trunc_int_sql
 from starmart.operators.keys import assign_group_keys, assign_keys
 from starmart.operators.lookup import fanout_left_join
+from starmart.plans.star import completed_ratings
 from starmart.sources.feeds import FEED_PREFIXES
 
 # Feeds shown by the preview, and how many rows of each.
@@ -143,7 +144,7 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_credits(spark: SparkSession, folder: str) -> DataFrame:
     """Credits in (title, billing, person, category, job) order with their 1-based position."""
-    credits = common.feed(spark, folder, "title_principals")
+    credits = common.feed(spark, folder, "title_principals", row_identity=True)
     keyed = assign_keys(credits, ["tconst", "ordering", "nconst", "category", "job"], "position", 0,
                         name="sort_credits")
     return keyed.select("tconst", "ordering", "nconst", "category", "position")
@@ -165,7 +166,7 @@ def join_title_credits(spark: SparkSession, folder: str) -> DataFrame:
     p = common.feed(spark, folder, "title_principals").select(
         F.col("tconst").alias("credit_tconst"), "ordering", "nconst", "category"
     )
-    return fanout_left_join(b, p, [("tconst", "credit_tconst")]).select(
+    return fanout_left_join(b, p, ("tconst", "credit_tconst")).select(
         "tconst", "genre", "credit_tconst", "ordering", "nconst", "category"
     )
 
@@ -184,15 +185,15 @@ def join_credit_people(spark: SparkSession, folder: str) -> DataFrame:
 def join_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct (title, adult flag, start year) rows with every matching rating."""
     b = common.feed(spark, folder, "title_basics").select("tconst", "isAdult", "startYear").distinct()
-    r = common.feed(spark, folder, "title_ratings").select(
-        "tconst", F.col("averageRating").alias("average_rating"), F.col("numVotes").alias("num_votes")
+    r = completed_ratings(b, common.feed(spark, folder, "title_ratings"))
+    return b.join(r, F.col("tconst").eqNullSafe(F.col("rated_id")), "inner").select(
+        "tconst", "isAdult", "startYear", F.col("averageRating").alias("average_rating"), F.col("numVotes").alias("num_votes")
     )
-    return b.join(r, "tconst", "left").select("tconst", "isAdult", "startYear", "average_rating", "num_votes")
 
 
 def people_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """People rows under gap-free keys continuing the member counter."""
-    names = common.feed(spark, folder, "name_basics")
+    names = common.feed(spark, folder, "name_basics", row_identity=True)
     offset = common.counters(spark, folder)["media_member_starting_sk"]
     order = ["nconst", "primaryName", "birthYear", "deathYear", "primaryProfession"]
     return assign_keys(names, order, "sk", offset, name="people_keys").select("sk", "nconst", "primaryName")

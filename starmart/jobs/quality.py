@@ -277,11 +277,12 @@ def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     long_fact = fact.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).cast("long").alias("v")) for c, _, _ in spec]))
         .alias("kv")
-    ).select("kv.key_column", "kv.v")
+    ).groupBy("kv.key_column", "kv.v").agg(F.count(F.lit(1)).alias("_n"))
     dims = reduce(
         DataFrame.unionAll,
         [d.select(F.lit(c).alias("key_column"), F.col(c).cast("long").alias("v")).distinct() for c, d, _ in spec],
     ).withColumn("_found", F.lit(True))
+    # Most facts share a few keys, so facts are counted per key before the join.
     joined = long_fact.join(dims, ["key_column", "v"], "left")
     default = F.lit(False)
     for c, _, kind in spec:
@@ -291,9 +292,9 @@ def star_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
             default = F.when(F.col("key_column") == c, F.col("v").isNull()).otherwise(default)
     is_default = F.coalesce(default, F.lit(False))
     return joined.groupBy("key_column").agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        F.count(F.when(is_default, 1)).cast("long").alias("defaulted"),
-        F.count(F.when(~is_default & F.col("_found").isNull(), 1)).cast("long").alias("unresolved"),
+        F.sum("_n").alias("rows"),
+        F.sum(F.when(is_default, F.col("_n")).otherwise(0)).alias("defaulted"),
+        F.sum(F.when(~is_default & F.col("_found").isNull(), F.col("_n")).otherwise(0)).alias("unresolved"),
     )
 
 
@@ -334,7 +335,7 @@ def key_counter_state(spark: SparkSession, folder: str, updates: dict[str, int |
 
 def incremental_key_continuation(spark: SparkSession, folder: str) -> DataFrame:
     """Title rows in two batches by file date; batch 1's keys carry on from batch 0's."""
-    rows = common.feed(spark, folder, "title_basics", with_file_path=True)
+    rows = common.feed(spark, folder, "title_basics", with_file_path=True, row_identity=True)
     listing = common.read_table(spark, folder, "file_manifest").select(
         F.col("path").alias(FILE_PATH), F.regexp_extract("key", DATE_FOLDERS, 1).alias("_date")
     )

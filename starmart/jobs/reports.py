@@ -57,10 +57,9 @@ def top_credited_people(spark: SparkSession, folder: str) -> DataFrame:
     (person, title) pairs are made distinct first, so a person credited on a
     large share of all titles is counted by many tasks, not one.
     """
-    feeds, counters = common.feeds(spark, folder), common.counters(spark, folder)
+    feeds = common.feeds(spark, folder)
     rows = star.member_rows(feeds.title_basics, feeds.title_principals, feeds.name_basics)
-    members = star.keyed_members(rows, counters["media_member_starting_sk"])
-    pairs = members.where(F.col("tp_nconst").isNotNull()).select(
+    pairs = rows.where(F.col("tp_nconst").isNotNull()).select(
         F.col("tp_nconst").alias("member_id"), F.col("tp_tconst").alias("tconst")
     ).distinct()
     counts = pairs.groupBy("member_id").agg(F.count(F.lit(1)).cast("long").alias("titles"))

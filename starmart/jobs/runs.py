@@ -16,8 +16,8 @@ from starmart.plans.runs import FeedSource, StarLoad, load_daily_batches
 from starmart.session import new_work_dir
 
 
-def _run_summary_sql(gate: bool, new_only: tuple[str, ...]) -> str:
-    """Reference SQL of a run's summary: the star over readable rows, one row per table."""
+def _run_summary_sql(gate: str = "", new_only: tuple[str, ...] = (), listed: bool = True) -> str:
+    """Reference SQL of a run's summary, one row per table: the star over readable rows, or over all if not ``listed``."""
     files = """files AS (
   SELECT path, feed, starts_with(key, 'tobeprocessed') AS pending,
          CASE WHEN starts_with(key, 'tobeprocessed') THEN regexp_replace(key, '^[^/]*(/|$)', 'processing/')
@@ -51,16 +51,19 @@ ready AS (
         "SELECT 'media_fact', CAST(count(*) AS BIGINT), CAST(NULL AS BIGINT), CAST(NULL AS BIGINT), "
         "CAST(NULL AS BIGINT) FROM fact"
     )
-    where = "WHERE (SELECT ok FROM ready)" if gate else ""
+    inputs = [files, *feeds] if listed else []
     return (
-        "WITH " + ",\n".join([files, *feeds, *star_ctes()]) + "\n"
-        + "SELECT * FROM (\n" + "\nUNION ALL\n".join(selects) + f"\n) {where}"
+        "WITH " + ",\n".join([*inputs, *star_ctes()]) + "\n"
+        + "SELECT * FROM (\n" + "\nUNION ALL\n".join(selects) + f"\n) {gate}"
     )
 
 
-STAR_SCHEMA_RUN_SQL = _run_summary_sql(gate=True, new_only=())
-STAR_SCHEMA_CUMULATIVE_RELOAD_SQL = _run_summary_sql(gate=False, new_only=())
-STAR_SCHEMA_INCREMENTAL_RUN_SQL = _run_summary_sql(gate=True, new_only=("title_basics", "title_episodes"))
+STAR_SCHEMA_RUN_SQL = _run_summary_sql("WHERE (SELECT ok FROM ready)")
+STAR_SCHEMA_CUMULATIVE_RELOAD_SQL = _run_summary_sql()
+WHOLE_FEEDS_SUMMARY_SQL = _run_summary_sql(listed=False)
+STAR_SCHEMA_INCREMENTAL_RUN_SQL = _run_summary_sql(
+    "WHERE EXISTS (SELECT 1 FROM files WHERE pending)", ("title_basics", "title_episodes")
+)
 
 
 def feed_source(spark: SparkSession, folder: str) -> FeedSource:

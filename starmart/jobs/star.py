@@ -310,9 +310,8 @@ def title_credit_roster(spark: SparkSession, folder: str) -> DataFrame:
 def join_credit_member_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Credits matched to the member rows built from them, one row per repeat pair."""
     feeds, counters = _inputs(spark, folder)
-    rows = star.member_rows(feeds.title_basics, feeds.title_principals, feeds.name_basics)
-    members = star.keyed_members(rows, counters["media_member_starting_sk"])
-    left = rows.where(F.col("tp_nconst").isNotNull()).select(
+    members = _members(feeds, counters)
+    left = members.where(F.col("tp_nconst").isNotNull()).select(
         F.col("tb_tconst").alias("tconst"), F.col("tp_nconst").alias("nconst")
     )
     right = members.where(F.col("tp_nconst").isNotNull()).select(
@@ -394,7 +393,7 @@ def votes_by_start_year(basics: DataFrame, ratings: DataFrame, starts: DataFrame
         keyed.join(votes, "tconst", "left")
         .groupBy("starting_date_sk", "starting_year")
         .agg(
-            F.count_distinct("tconst").cast("long").alias("titles"),
+            F.count("tconst").cast("long").alias("titles"),
             F.coalesce(F.sum("_votes"), F.lit(0)).cast("long").alias("votes"),
         )
     )

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +15,7 @@ def default_unknown_key(key: Column | str) -> Column:
     return F.coalesce(c, F.lit(UNKNOWN_KEY).cast("long"))
 
 
-def fanout_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: list[tuple[str, str]],
-    extra: Callable[[DataFrame, DataFrame], Column] | None = None,
-    extra_columns: tuple[str, ...] = (),
-) -> DataFrame:
+def fanout_left_join(left: DataFrame, right: DataFrame, on: tuple[str, str]) -> DataFrame:
     """``left`` left-joined to ``right``, for a right side with many rows per key.
 
     Adaptive execution can split a skewed partition only on the preserved side
@@ -33,16 +24,12 @@ def fanout_left_join(
     may be split) and the remaining left rows an anti join against the distinct
     right keys, pre-aggregated before the shuffle; they get NULL right columns.
     ``on`` pairs a left column with a right column; the two sides' column names
-    must differ. ``extra(left, right)`` adds a non-equality condition over
-    the right columns named in ``extra_columns``.
+    must differ.
     """
-    def condition(a: DataFrame, b: DataFrame) -> Column:
-        cond = reduce(lambda x, y: x & y, [a[lc] == b[rc] for lc, rc in on])
-        return cond & extra(a, b) if extra is not None else cond
-
-    matched = left.join(right, condition(left, right), "inner")
-    keys = right.select(*dict.fromkeys([rc for _, rc in on] + list(extra_columns))).distinct()
-    rest = left.join(keys, condition(left, keys), "left_anti").select(
+    own, other = on
+    matched = left.join(right, left[own] == right[other], "inner")
+    keys = right.select(other).distinct()
+    rest = left.join(keys, left[own] == keys[other], "left_anti").select(
         *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns]
     )
     return matched.unionByName(rest)

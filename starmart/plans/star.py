@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import prefix_columns
 from starmart.functions.runtime import runtime_hours, runtime_seconds, truncate_to_int
 from starmart.operators.keys import assign_keys
-from starmart.operators.lookup import default_unknown_key, fanout_left_join
+from starmart.operators.lookup import default_unknown_key
 from starmart.sources.feeds import FEED_SCHEMAS, ROW_IDENTITY, Feeds
 
 BATCH = "_batch"
@@ -299,28 +299,46 @@ def lookup_keys(
     return known.unionByName(unknown)
 
 
+def completed_ratings(titles: DataFrame, ratings: DataFrame, batched: bool = False) -> DataFrame:
+    """Every rating, and one without values for each title that has none.
+
+    Columns ``rated_id``, ``averageRating``, ``numVotes``. An inner join with
+    these keeps all titles, and adaptive execution can split it on either side
+    when one title holds a large share of the ratings. A NULL title id gets a
+    row without values, so the join must treat NULLs as equal. When ``batched``,
+    a row holds for batches ``rated_from`` to ``rated_until``.
+    """
+    values = [F.col("averageRating"), F.col("numVotes")]
+    blank = [F.lit(None).cast(ratings.schema[c].dataType).alias(c) for c in ("averageRating", "numVotes")]
+    rated = ratings.where(F.col("tconst").isNotNull()).withColumnRenamed("tconst", "rated_id")
+    ids = titles.select(F.col("tconst").alias("rated_id")).distinct()
+    if not batched:
+        unrated = ids.join(rated.select("rated_id").distinct(), "rated_id", "left_anti")
+        return rated.select("rated_id", *values).unionByName(unrated.select("rated_id", *blank))
+    first = rated.groupBy("rated_id").agg(F.min(BATCH).alias("_first"))
+    lowest, highest = F.lit(-(2**31)), F.lit(2**31 - 1)
+    before = ids.join(first, "rated_id", "left").select(
+        "rated_id", *blank, lowest.alias("rated_from"), F.coalesce(F.col("_first") - 1, highest).alias("rated_until")
+    )
+    since = rated.select("rated_id", *values, F.col(BATCH).alias("rated_from"), highest.alias("rated_until"))
+    return since.unionByName(before)
+
+
 def media_fact(
     keyed_titles: DataFrame, groups_by_title: DataFrame, ratings: DataFrame, batched: bool = False
 ) -> DataFrame:
     """The fact: keys defaulted, one row per matching rating (or one with NULLs).
 
     ``keyed_titles`` comes from ``lookup_keys`` and ``groups_by_title`` from
-    ``title_groups``. Every factor is a distinct set per title, so their
+    ``title_groups``, ``ratings`` from ``completed_ratings``. Every factor is a distinct set per title, so their
     product needs no final ``distinct``.
     """
     bk = _b(batched)
     facts = keyed_titles.join(groups_by_title, bk + ["tconst"], "left")
-    r = ratings.select(
-        F.col("tconst").alias("_rt"), "averageRating", "numVotes", *([F.col(BATCH).alias("_rb")] if batched else [])
-    )
-    # A much-rated title may hold a large share of all ratings: an inner join for
-    # rated titles, an anti join for the rest.
+    same = F.col("tconst").eqNullSafe(F.col("rated_id"))
     if batched:
-        rated = fanout_left_join(
-            facts, r, [("tconst", "_rt")], extra=lambda a, b: b["_rb"] <= a[BATCH], extra_columns=("_rb",)
-        )
-    else:
-        rated = fanout_left_join(facts, r, [("tconst", "_rt")])
+        same = same & F.col(BATCH).between(F.col("rated_from"), F.col("rated_until"))
+    rated = facts.join(ratings, same, "inner")
     runtime = F.col("runtimeMinutes")
     return rated.select(
         default_unknown_key("series_details_sk").alias("series_details_sk"),
@@ -383,7 +401,8 @@ def build_star(
     groups = title_group_keys(members, counters["member_bridge_starting_sk"], batched, work_dir)
     bridge = media_member_bridge(members, groups, batched, dedup=dedup_bridge)
     keyed_titles = lookup_keys(basics, details, series, starts, ends, batched)
-    fact = media_fact(keyed_titles, title_groups(basics, members, groups, batched), feeds.title_ratings, batched)
+    ratings = completed_ratings(basics, feeds.title_ratings, batched)
+    fact = media_fact(keyed_titles, title_groups(basics, members, groups, batched), ratings, batched)
     return Star(
         media_details_dim=details,
         starting_date_dim=starts,

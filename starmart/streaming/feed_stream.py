@@ -10,21 +10,20 @@ each micro-batch records its arrivals and runs an incremental star load
 through ``foreachBatch``. A batch in which some feed has no readable pending
 file loads nothing, and its files wait for a later batch. Run ids come from
 the warehouse's commits, so a replayed micro-batch either finds its files
-already claimed or overwrites its own unpublished partitions.
+already claimed or publishes a new attempt at the same run.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.plans.runs import FeedSource, StarLoad
 from starmart.session import local_frame
-from starmart.sinks.warehouse import RUN_ID
+from starmart.sinks.warehouse import ATTEMPT, RUN_ID, path_exists
 from starmart.sources.feeds import FEED_NAMES, FILE_PATH, Feeds, conform
 from starmart.sources.manifest import BINARY_FILE_SCHEMA, file_listing
 
@@ -81,10 +80,10 @@ def _history_listing(spark: SparkSession, root: str) -> DataFrame:
     """Files already claimed before streaming starts (metadata only)."""
     parts = []
     for feed in FEED_NAMES:
-        try:
-            files = spark.read.format("binaryFile").load(f"{root}/{feed}/{READABLE_GLOB}")
-        except AnalysisException:
+        folder = f"{root}/{feed}/processing"
+        if not path_exists(spark, folder):
             continue
+        files = spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true").load(folder)
         parts.append(file_listing(files.select("path", "modificationTime"), root))
     if not parts:
         return local_frame(spark, [], "feed string, path string, key string, last_modified timestamp")
@@ -106,10 +105,10 @@ def run_star_stream(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         arrivals = file_listing(batch.select("path", "modificationTime"), root)
-        warehouse.write(ARRIVALS_TABLE, batch_id, arrivals)
-        landed = warehouse.read_all(ARRIVALS_TABLE).where(F.col(RUN_ID) <= batch_id).drop(RUN_ID)
+        warehouse.write(ARRIVALS_TABLE, batch_id, "arrived", arrivals)
+        landed = warehouse.read_all(ARRIVALS_TABLE).where(F.col(RUN_ID) <= batch_id).drop(RUN_ID, ATTEMPT)
         listing = history.unionByName(landed)
-        load.run(FeedSource(listing, landed_rows(spark, root)), mode="incremental")
+        load.run(FeedSource(listing, landed_rows(spark, root)), mode="incremental", require_ready=True)
 
     arrivals = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starmart.jobs import common
@@ -13,6 +14,7 @@ from starmart.jobs.runs import feed_source
 from starmart.plans.runs import FeedSource, StarLoad, batch_dates, load_daily_batches
 from starmart.plans.star import STAR_TABLES
 from starmart.session import new_work_dir
+from starmart.sinks.warehouse import Warehouse, new_attempt
 from starmart.sinks.csv import export_csv, read_csv
 from starmart.sources.feeds import FEED_NAMES, scan_feed_files
 from starmart.sources.manifest import file_states, list_feed_files
@@ -68,6 +70,38 @@ def test_stop_before_commit_is_invisible_and_rerun_matches(spark, medium):
     assert load.warehouse.read("media_details_dim").select("run_id").distinct().count() == 1
 
 
+def test_rows_of_a_stopped_attempt_stay_hidden_after_the_next(spark):
+    """The second attempt at a run writes no row to one table; the first attempt's must not appear there."""
+    house = Warehouse(spark, new_work_dir(spark, "test-attempts"))
+    rows = spark.createDataFrame([(0, "a"), (1, "b")], "run_id bigint, v string")
+    stopped, second = new_attempt(), new_attempt()
+    house.write_runs("t", stopped, rows)
+    house.write_runs("t", second, rows.where("run_id = 0"))
+    assert house.read("t").count() == 0
+    house.commit(0, second, ("first day", "second day"))
+    assert [tuple(r) for r in house.read("t").select("run_id", "v").collect()] == [(0, "a")]
+    assert house.next_run_id() == 2
+
+
+def test_second_writer_of_a_run_fails(spark):
+    house = Warehouse(spark, new_work_dir(spark, "test-writers"))
+    rows = spark.createDataFrame([("a",)], "v string")
+    first, second = new_attempt(), new_attempt()
+    for attempt in (first, second):
+        house.write("t", 0, attempt, rows)
+    house.commit(0, first)
+    with pytest.raises(AnalysisException):
+        house.commit(0, second)
+    assert house.read("t").count() == 1
+
+
+def test_incremental_run_starts_when_any_file_is_pending(spark, medium):
+    load = _load(spark, medium)
+    source = feed_source(spark, medium)
+    listing = source.manifest.where(F.col("feed") != "title_ratings")
+    assert load.run(FeedSource(listing, source.rows), mode="incremental", export=False).count() == len(STAR_TABLES)
+
+
 def test_batch_dates_wait_for_every_feed():
     d = dt.date
     presence = [(d(2024, 1, 1), f) for f in FEED_NAMES[:4]] + [
@@ -136,7 +170,7 @@ def test_daily_batches_equal_one_load_per_day(spark, medium):
     for day in sorted(by_date):
         arrived = ~is_pending("key") | (F.to_date("last_modified") <= F.lit(day))
         summary = sequential.run(FeedSource(source.manifest.where(arrived), source.rows), mode="incremental",
-                                 export=False)
+                                 require_ready=True, export=False)
         got = {r["table_name"]: (r["row_count"], r["first_key"], r["last_key"], r["counter_after"])
                for r in summary.collect()}
         assert got == by_date[day], day
