@@ -382,20 +382,19 @@ def votes_by_start_year(basics: DataFrame, ratings: DataFrame, starts: DataFrame
     Votes are summed per title before the join, so a much-rated title adds
     one row to the shuffle, not one per rating.
     """
-    keyed = (
-        basics.select("tconst", "startYear")
-        .join(starts.withColumnRenamed("starting_year", "startYear"), "startYear", "left")
-        .select(unknown("starting_date_sk").alias("starting_date_sk"), F.col("startYear").alias("starting_year"), "tconst")
-        .distinct()
-    )
-    votes = ratings.groupBy("tconst").agg(F.sum("numVotes").alias("_votes"))
-    return (
-        keyed.join(votes, "tconst", "left")
-        .groupBy("starting_date_sk", "starting_year")
-        .agg(
-            F.count("tconst").cast("long").alias("titles"),
-            F.coalesce(F.sum("_votes"), F.lit(0)).cast("long").alias("votes"),
-        )
+    votes = ratings.groupBy("tconst").agg(F.sum("numVotes").alias("numVotes"))
+    return rated_titles_by_start_year(basics.select("tconst", "startYear").distinct().join(votes, "tconst", "left"), starts)
+
+
+def rated_titles_by_start_year(titles: DataFrame, starts: DataFrame) -> DataFrame:
+    """``votes_by_start_year`` from one row per title and year: tconst, startYear, numVotes (NULL if unrated)."""
+    by_year = titles.groupBy("startYear").agg(F.count("tconst").alias("titles"), F.sum("numVotes").alias("votes"))
+    keyed = by_year.join(starts.withColumnRenamed("starting_year", "startYear"), "startYear", "left")
+    return keyed.select(
+        unknown("starting_date_sk").alias("starting_date_sk"),
+        F.col("startYear").alias("starting_year"),
+        F.col("titles").cast("long").alias("titles"),
+        F.coalesce("votes", F.lit(0)).cast("long").alias("votes"),
     )
 
 

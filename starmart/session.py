@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Folders that ``materialize`` made in this process and that are still there.
+_materialized: list[str] = []
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the whole cluster for materialised intermediates.
@@ -43,6 +46,25 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that holds it."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the caller created earlier in the same run."""
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A folder no other run uses, below the shared folder."""
     return f"{shared_dir(spark)}/starmart/{purpose}-{uuid.uuid4().hex}"
@@ -55,12 +77,28 @@ def materialize(df: DataFrame, name: str = "table", work_dir: str | None = None)
     filter pushdown for every later reader, and it is computed in a single job.
     """
     spark = df.sparkSession
-    folder = work_dir or new_work_dir(spark, "materialized")
+    folder = work_dir
+    if folder is None:
+        folder = new_work_dir(spark, "materialized")
+        _materialized.append(folder)
     path = f"{folder}/{name}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def remove_materialized(spark: SparkSession) -> int:
+    """Delete every folder that ``materialize`` made itself in this process; returns how many.
+
+    Results built on them read from them, so call this once those results have
+    been written or are no longer wanted. Folders that a caller named are kept.
+    """
+    removed = 0
+    while _materialized:
+        remove_own_folder(spark, _materialized.pop())
+        removed += 1
+    return removed
+
+
 def _sql_literal(value) -> str:
     """A value as SQL text, to be cast to its column's type."""
     if value is None:

@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 
 from starmart.functions.columns import resolve
 from starmart.functions.runtime import runtime_minutes
+from starmart.session import local_frame
 
 # Declared schema of each feed, in output column order.
 FEED_SCHEMAS: dict[str, StructType] = {
@@ -91,6 +92,8 @@ FILE_PATH = "file_path"
 ROW_FILE = "_row_file"
 ROW_INDEX = "_row_index"
 ROW_IDENTITY = (ROW_FILE, ROW_INDEX)
+# Feeds whose dimensions number individual rows, so repeated rows need telling apart.
+ROW_KEYED_FEEDS = ("title_basics", "title_episodes")
 
 
 def _convert(source: Column, source_type: DataType, target: StructField) -> Column:
@@ -160,6 +163,18 @@ def scan_feed_files(spark: SparkSession, root: str, feed: str, with_file_path: b
     return conform(raw, feed)
 
 
+def read_landed_feed(spark: SparkSession, root: str, feed: str, files: list[str] | None = None) -> DataFrame:
+    """Rows of every file below ``<root>/<feed>``, or of ``files`` only, tagged with their file."""
+    if files == []:
+        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMAS[feed].fields)
+        raw = local_frame(spark, [], f"{fields}, {FILE_PATH} string, {ROW_FILE} bigint, {ROW_INDEX} bigint")
+    else:
+        reader = spark.read.option("recursiveFileLookup", "true")
+        raw = reader.parquet(*(files or [f"{root.rstrip('/')}/{feed}"]))
+        raw = with_row_identity(raw.withColumn(FILE_PATH, F.col("_metadata.file_path")))
+    return conform(raw, feed, (FILE_PATH, *(ROW_IDENTITY if feed in ROW_KEYED_FEEDS else ())))
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The five conformed feeds of one load."""
@@ -178,10 +193,6 @@ class Feeds:
         return Feeds(**{f.name: fn(f.name, getattr(self, f.name)) for f in fields(self)})
 
 
-# Feeds whose dimensions number individual rows, so repeated rows need telling apart.
-ROW_KEYED_FEEDS = ("title_basics", "title_episodes")
-
-
 def read_feeds(spark: SparkSession, folder: str, keep: tuple[str, ...] = (), row_identity: bool = True) -> Feeds:
     """Read the five feeds stored as ``<folder>/<feed>.parquet`` tables.
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from starmart.functions.paths import (
     age_minutes,
     claimed_key,
-    effective_key,
     folder_hour,
     is_pending,
     is_readable,
@@ -162,6 +161,12 @@ def settled_files(
     )
 
 
+def without_fresh_files(manifest: DataFrame, run_start: dt.datetime | str, min_minutes: int) -> DataFrame:
+    """The listing without pending files younger than ``min_minutes`` at ``run_start``, or of unknown age."""
+    settled = F.coalesce(age_minutes("last_modified", run_start) >= min_minutes, F.lit(False))
+    return manifest.where(~is_pending("key") | settled)
+
+
 def rewritten_paths(manifest: DataFrame) -> DataFrame:
     """Each pending URI split into bucket and key, with the key it gets when claimed."""
     bucket, key, new_key = split_uri("path")
@@ -181,11 +186,6 @@ def late_files(manifest: DataFrame, lateness_minutes: int = 60) -> DataFrame:
     )
 
 
-def effective_keys(manifest: DataFrame) -> DataFrame:
-    """Each listed file with the key it has once every pending file is claimed."""
-    return manifest.select("feed", "path", effective_key("key").alias("current_key"))
-
-
 # Columns of Spark's binaryFile source; listing selects no content, so none is read.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.plans.runs import FeedSource, StarLoad
-from starmart.session import local_frame
-from starmart.sinks.warehouse import ATTEMPT, RUN_ID, path_exists
-from starmart.sources.feeds import FEED_NAMES, FILE_PATH, Feeds, conform
+from starmart.plans.runs import StarLoad
+from starmart.session import local_frame, path_exists
+from starmart.sinks.warehouse import ATTEMPT, RUN_ID
+from starmart.sources.feeds import FEED_NAMES
 from starmart.sources.manifest import BINARY_FILE_SCHEMA, file_listing
 
 # Files older than this, relative to the newest file seen, would be skipped by a
@@ -66,16 +66,6 @@ def ingest_feed_stream(
         raise query.exception()
 
 
-def landed_rows(spark: SparkSession, landing_root: str) -> Feeds:
-    """Every landed row of the five feeds, tagged with the file it came from."""
-    def read(name: str) -> DataFrame:
-        raw = spark.read.option("recursiveFileLookup", "true").parquet(f"{landing_root.rstrip('/')}/{name}")
-        raw = raw.withColumn(FILE_PATH, F.col("_metadata.file_path"))
-        return conform(raw, name, keep=(FILE_PATH,))
-
-    return Feeds(**{name: read(name) for name in FEED_NAMES})
-
-
 def _history_listing(spark: SparkSession, root: str) -> DataFrame:
     """Files already claimed before streaming starts (metadata only)."""
     parts = []
@@ -108,7 +98,7 @@ def run_star_stream(
         warehouse.write(ARRIVALS_TABLE, batch_id, "arrived", arrivals)
         landed = warehouse.read_all(ARRIVALS_TABLE).where(F.col(RUN_ID) <= batch_id).drop(RUN_ID, ATTEMPT)
         listing = history.unionByName(landed)
-        load.run(FeedSource(listing, landed_rows(spark, root)), mode="incremental", require_ready=True)
+        load.run(load.folder_source(root, "incremental", listing), mode="incremental", require_ready=True)
 
     arrivals = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:

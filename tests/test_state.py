@@ -13,11 +13,12 @@ from starmart.functions.paths import is_pending
 from starmart.jobs.runs import feed_source
 from starmart.plans.runs import FeedSource, StarLoad, batch_dates, load_daily_batches
 from starmart.plans.star import STAR_TABLES
-from starmart.session import new_work_dir
+from starmart.session import materialize, new_work_dir, path_exists, remove_materialized
 from starmart.sinks.warehouse import Warehouse, new_attempt
 from starmart.sinks.csv import export_csv, read_csv
 from starmart.sources.feeds import FEED_NAMES, scan_feed_files
 from starmart.sources.manifest import file_states, list_feed_files
+from starmart.streaming.feed_stream import run_star_stream
 
 
 def _load(spark, small) -> StarLoad:
@@ -186,3 +187,50 @@ def test_listing_a_folder_layout_gives_a_manifest(spark):
     assert len(keys) == 2
     states = {r["key"].split("/")[0]: r["readable"] for r in file_states(listing).where(F.col("key").endswith(".parquet")).collect()}
     assert states == {"tobeprocessed": True, "processing": False}
+
+
+def _land(spark, folder, root, hour):
+    """Write every feed once more as files pending in one folder hour."""
+    for feed in FEED_NAMES:
+        common.read_table(spark, folder, feed).coalesce(1).write.parquet(f"{root}/{feed}/tobeprocessed/2024/01/01/{hour}")
+
+
+def test_folders_load_the_same_in_batch_and_as_a_stream(spark, small):
+    root = new_work_dir(spark, "test-landing")
+    batch, stream = _load(spark, small), _load(spark, small)
+    for hour in ("00", "01"):
+        _land(spark, small, root, hour)
+        source = batch.folder_source(root, "incremental")
+        assert all(f"/{hour}/" in f for f in source.rows.title_basics.inputFiles())
+        summary = batch.run(source, mode="incremental", export=False)
+        assert summary.where("table_name = 'media_details_dim'").first()["row_count"] == common.read_table(spark, small, "title_basics").count()
+        run_star_stream(spark, root, stream, f"{root}-checkpoint")
+    assert sorted(batch.summaries().collect(), key=str) == sorted(stream.summaries().collect(), key=str)
+    again = batch.folder_source(root, "incremental")
+    assert again.rows.title_basics.count() == 0
+    assert batch.run(again, mode="incremental", export=False).count() == 0
+
+
+def test_fresh_files_wait_for_a_later_run(spark, medium):
+    load, source = _load(spark, medium), feed_source(spark, medium)
+    latest = source.manifest.where(is_pending("key")).agg(F.max("last_modified")).first()[0]
+    start = latest.replace(tzinfo=dt.timezone.utc) + dt.timedelta(minutes=5)
+    first = load.prepare(source, "incremental", min_age_minutes=10, run_start=start)
+    whole = load.prepare(source, "incremental", min_age_minutes=5, run_start=start)
+    held = whole.claims.select("path").subtract(first.claims.select("path"))
+    ages = source.manifest.join(held, "path").select("last_modified").collect()
+    assert ages and all(latest - r[0] < dt.timedelta(minutes=5) for r in ages)
+    assert whole.claims.count() == source.manifest.where(is_pending("key") & F.col("last_modified").isNotNull()).count()
+
+
+def test_removing_intermediates_keeps_named_folders(spark, monkeypatch):
+    monkeypatch.setattr("starmart.session._materialized", [])  # other tests still read theirs
+    own = new_work_dir(spark, "test-named")
+    named = materialize(spark.range(3), "t", own)
+    before = materialize(spark.range(3))
+    folder = before.inputFiles()[0].rsplit("/", 2)[0]
+    assert path_exists(spark, folder)
+    assert remove_materialized(spark) == 1
+    assert not path_exists(spark, folder)
+    assert named.count() == 3
+    assert remove_materialized(spark) == 0
