@@ -251,7 +251,8 @@ def judge(measured: DataFrame, bands: DataFrame, quality: str = "quality") -> Da
     away = (q["log_perplexity"] - F.col("middle")) / F.greatest("spread", F.lit(LEAST_SPREAD))
     away = away * F.sqrt(F.least(q["n_chars"], F.lit(SETTLED_CHARS)) / SETTLED_CHARS)
     kept = ~failed & F.coalesce(away.between(-BAND[0], BAND[1]), F.lit(False))
-    return measured.join(bands, measured["lang"].eqNullSafe(bands["_lang"]), "left").select(
+    # One row per language, as many as there are models, which every task holds anyway.
+    return measured.join(F.broadcast(bands), measured["lang"].eqNullSafe(bands["_lang"]), "left").select(
         *[measured[c] for c in measured.columns if c != quality],
         q.withField("base_failed", failed).withField("kept", kept).alias(quality),
     )
