@@ -12,6 +12,7 @@ Only labels and texts are learned from; a score depends on the text alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,9 +65,9 @@ def _joined(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return data[~between], offsets - np.concatenate([[0], np.cumsum(between)])[offsets]
 
 
-def subsequences(symbols: np.ndarray) -> list[tuple[np.ndarray, float, np.ndarray]]:
+def subsequences(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, float, np.ndarray]]:
     """For each pattern of skips: the table place of the subsequence that starts at each symbol, its weight, and whether it stays in one word."""
-    out, n = [], len(symbols)
+    n = len(symbols)
     padded = np.concatenate([symbols, np.zeros(LENGTH + 8, np.int64)])
     blank = padded == 0
     for skips in SKIPS:
@@ -79,8 +80,7 @@ def subsequences(symbols: np.ndarray) -> list[tuple[np.ndarray, float, np.ndarra
             if k < LENGTH - 2:
                 inside &= ~blank[at : at + n]
         place = ((key * 0x9E3779B1) & 0xFFFFFFFF) >> (32 - TABLE_BITS)
-        out.append((place, DECAY ** sum(skips), inside))
-    return out
+        yield place, DECAY ** sum(skips), inside
 
 
 def word_scores(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +127,7 @@ def _fit_words(words: list[str], toxic: np.ndarray, seed: int = 5) -> tuple[np.n
     data = np.frombuffer("".join(words).encode(), np.uint8)
     offsets = np.cumsum([0, *(len(w.encode()) for w in words)])
     joined, bounds = _joined(data, offsets)
-    found = subsequences(SYMBOLS[joined])
+    found = list(subsequences(SYMBOLS[joined]))
     rng = np.random.default_rng(seed)
     chosen = np.concatenate([rng.permutation(np.flatnonzero(toxic == y))[: LANDMARKS // 2] for y in (1, 0)])
 
