@@ -183,8 +183,30 @@ def test_quality_counts(docs, no_docs):
     assert quality.measure(no_docs).count() == 0
 
 
+def test_planted_junk_is_rejected_and_clean_texts_stay(spark):
+    """Made-up texts: every tenth is a list of words between bars, every tenth has signs after its words."""
+    draw = random.Random(7)
+    parts = ["ba", "ke", "li", "mo", "nu", "ra", "so", "ti", "dor", "fen", "gal", "him", "jos", "kur", "lap", "mez"]
+    rows = []
+    for k in range(400):
+        words = ["".join(draw.choices(parts, k=draw.randrange(1, 4))) for _ in range(200)]
+        if k % 10 == 3:
+            text = " | ".join(words)
+        elif k % 10 == 7:
+            text = " ".join(w + draw.choice(["%%%", "&&&", "$$$"]) for w in words)
+        else:
+            text = " ".join(words)
+        rows.append((k, text, "en"))
+    measured = quality.measure(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    judged = {r["doc_id"]: r["quality"] for r in quality.judge(measured, quality.perplexity_bands(measured)).collect()}
+    assert not any(q["base_failed"] for q in judged.values())
+    assert [k for k, q in judged.items() if q["kept"] != (k % 10 not in (3, 7))] == []
+
+
 def test_kneser_ney_sums_to_one():
     rng = np.random.default_rng(1)
-    codes = np.unique(rng.integers(0, 1 << 20, 5000))
-    cost = quality.resolve(quality.kneser_ney(codes, rng.integers(1, 9, len(codes))))
-    assert np.allclose((10.0 ** -cost.astype(float)).reshape(-1, quality.CLASSES).sum(axis=1), 1, atol=1e-3)
+    codes = np.unique(rng.integers(0, 1 << 32, 5000) & 0x0F0F0F0F)
+    model = quality.kneser_ney(codes, rng.integers(1, 9, len(codes)))
+    contexts = np.concatenate([codes >> quality.BITS, rng.integers(0, 1 << 24, 1000)])
+    cost = quality.resolve(model, (contexts[:, None] << quality.BITS | np.arange(quality.CLASSES)).reshape(-1))
+    assert np.allclose((10.0 ** -cost).reshape(-1, quality.CLASSES).sum(axis=1), 1, atol=1e-3)
