@@ -2,9 +2,10 @@
 
 Paragraphs give points for length and commas to the elements around them, half
 as many to the next level up. Links discount an element's points. The element
-with most points holds the article; those of its siblings that score well or
-read like prose belong to it. Menus, forms, adverts and the like are left out
-by their element or by the words in their class and id.
+with most points lies in the article, which is the whole ``article`` or
+``main`` element around it. On pages without one, all that stands beside it
+belongs to the article, unless it is mostly links. Menus, forms, adverts and the
+like are left out by their element or by the words in their class and id.
 """
 
 from __future__ import annotations
@@ -140,11 +141,22 @@ def main_text(html: str | None) -> str:
     value = {k: points[k] * (1 - share[k]) for k in scored}
     best = max(value, key=lambda k: (value[k], -k))
 
-    chosen = [best]
-    for k in range(1, n) if best else ():
-        if k != best and page.parents[k] == page.parents[best] and not page.hidden[k] and chars[k]:
-            prose = page.tags[k] == "p" and chars[k] > 80 and share[k] < 0.25
-            if prose or value.get(k, 0) >= max(10, value[best] / 5):
+    whole = best
+    while whole and page.tags[whole] not in ("article", "main"):
+        whole = page.parents[whole]
+    marked, whole = whole > 0, whole or best
+    while not marked and page.parents[whole] and chars[page.parents[whole]] == chars[whole]:
+        whole = page.parents[whole]  # an element that only wraps this one
+
+    chosen = [whole]
+    for k in range(1, n) if whole else ():
+        if k != whole and page.parents[k] == page.parents[whole] and not page.hidden[k] and chars[k]:
+            if marked:
+                prose = page.tags[k] == "h1" or page.tags[k] == "p" and chars[k] > 80 and share[k] < 0.25
+                belongs = prose or value.get(k, 0) >= max(10, value[best] / 5)
+            else:
+                belongs = share[k] < 0.5
+            if belongs:
                 chosen.append(k)
     spans = [(k, page.last[k]) for k in chosen]
     return "\n".join(text for element, text, _ in blocks.values() if any(a <= element <= b for a, b in spans))

@@ -159,6 +159,15 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert mainhtml.main_text(None) == mainhtml.main_text("") == mainhtml.main_text("<p></b><") .replace("<", "") == ""
 
 
+def test_main_text_keeps_all_parts_of_a_long_article():
+    long = "".join(f"<p>Paragraph {k}, which is long, has commas, and goes on for a while, as they do.</p>" for k in range(80))
+    parts = f"<h1>Title</h1><p>Short.</p><div>{long}</div><ul><li>One</li></ul><div><p>Last words.</p></div>"
+    links = "<div><a href=/a>Another page</a> <a href=/b>One more</a></div>"
+    for page in (f"<article>{parts}</article>{links}", f"<main><div>{parts}</div></main>{links}", f"<div>{parts}{links}</div>", f"<div>{parts.replace(long, f'<div>{long}</div>')}</div>"):
+        lines = mainhtml.main_text(f"<html><body><nav>Menu</nav>{page}<footer>End</footer></body></html>").split("\n")
+        assert lines[:2] == ["Title", "Short."] and lines[-2:] == ["One", "Last words."] and len(lines) == 84
+
+
 def test_toxicity_learns_marked_words_and_their_disguises(spark, docs):
     # Invented labels: texts with a made-up insult are marked toxic.
     clean = [r["text"] for r in docs.where("doc_id < 40").collect()]
