@@ -134,11 +134,11 @@ def word_counts(data: np.ndarray, offsets: np.ndarray, window: int = 8) -> dict[
     breaks = np.flatnonzero(data == 10)
     line_starts = np.union1d(breaks + 1, offsets[:-1])
     line_starts = line_starts[line_starts < len(data)]
-    bounds = np.union1d(breaks, offsets[1:])
-    line_ends = bounds[np.searchsorted(bounds, line_starts)]
-    worded = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
-    line_starts, line_ends = line_starts[worded], line_ends[worded]
     line_rows = np.searchsorted(offsets, line_starts, "right") - 1
+    # A line ends at the next break or with its own text.
+    line_ends = np.minimum(np.append(breaks, len(data))[np.searchsorted(breaks, line_starts)], offsets[line_rows + 1])
+    worded = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
+    line_starts, line_ends, line_rows = line_starts[worded], line_ends[worded], line_rows[worded]
     lines = ta.mix(ta.span_hashes(data, line_starts, line_ends, lower=False) + line_rows.astype(np.uint64))
     n_rows = len(offsets) - 1
     different = np.unique(lines, return_index=True)[1]
