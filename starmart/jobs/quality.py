@@ -12,9 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.columns import resolve
 from starmart.functions.runtime import DECIMAL_TEXT
 from starmart.jobs import common
-from starmart.jobs.common import counter_sql, runtime_sql
+from starmart.jobs.common import counter_sql
 from starmart.jobs.star import star_ctes
 from starmart.operators.counters import TABLE_COUNTERS, apply_updates, counter_state, updates_frame
 from starmart.plans import star
@@ -50,11 +51,11 @@ WHERE p.nconst IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM name_basics n WHERE n.nconst = p.nconst)
 GROUP BY p.nconst"""
 
-REPEATED_TITLE_ROWS_SQL = f"""
+REPEATED_TITLE_ROWS_SQL = """
 WITH rows AS (
   SELECT 'title_basics' AS feed, tconst,
          [tconst, titleType, primaryTitle, originalTitle, CAST(isAdult AS VARCHAR), CAST(startYear AS VARCHAR),
-          CAST(endYear AS VARCHAR), CAST({runtime_sql('runtimeMinutes')} AS VARCHAR), genre] AS r
+          CAST(endYear AS VARCHAR), CAST(runtimeMinutes AS VARCHAR), genre] AS r
   FROM title_basics
   UNION ALL
   SELECT 'title_ratings', tconst, [tconst, CAST(averageRating AS VARCHAR), CAST(numVotes AS VARCHAR)]
@@ -228,11 +229,15 @@ def unknown_people(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_title_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Title ids occurring in two or more rows of basics, ratings or episodes."""
+    """Title ids occurring in two or more rows of basics, ratings or episodes.
+
+    Rows are compared as delivered, so runtimes written in different ways differ.
+    """
     parts = []
     for name in ("title_basics", "title_ratings", "title_episodes"):
-        rows = common.feed(spark, folder, name).where(F.col("tconst").isNotNull())
+        raw = common.read_table(spark, folder, name)
         cols = [f.name for f in FEED_SCHEMAS[name].fields]
+        rows = raw.select(*[F.col(resolve(raw, c)).alias(c) for c in cols]).where(F.col("tconst").isNotNull())
         per_row = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
         per_title = per_row.groupBy("tconst").agg(
             F.sum("_n").cast("long").alias("row_count"), F.count(F.lit(1)).cast("long").alias("distinct_rows")

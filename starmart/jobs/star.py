@@ -346,12 +346,12 @@ def default_unknown_key(spark: SparkSession, folder: str) -> DataFrame:
     feeds, counters = _inputs(spark, folder)
     starts, ends, series = _dims(feeds, counters)
     b = feeds.title_basics.select("tconst", "startYear", "endYear")
-    s = series.select(F.col("series_episode_id").alias("tconst"), "series_details_sk")
     y0 = starts.select(F.col("starting_year").alias("startYear"), "starting_date_sk")
     y1 = ends.select(F.col("ending_year").alias("endYear"), "ending_date_sk")
-    joined = b.join(s, "tconst", "left").join(y0, "startYear", "left").join(
-        y1, "endYear", "left"
-    )
+    b = b.join(y0, "startYear", "left").join(y1, "endYear", "left")
+    known = b.where(F.col("tconst").isNotNull()).join(star.completed_episodes(b, series), "tconst")
+    unknown_titles = b.where(F.col("tconst").isNull()).withColumn("series_details_sk", F.lit(None).cast("long"))
+    joined = known.unionByName(unknown_titles)
     return joined.select(
         "tconst",
         unknown("series_details_sk").alias("series_details_sk"),

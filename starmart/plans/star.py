@@ -283,14 +283,14 @@ def lookup_keys(
     if distinct_titles:
         b = b.distinct()
     d = details.select(*bk, F.col("media_id").alias("tconst"), "media_details_sk")
-    s = series.select(*bk, F.col("series_episode_id").alias("tconst"), "series_details_sk")
+    s = completed_episodes(b, series, batched)
     y0 = starts.select(*bk, F.col("starting_year").alias("startYear"), "starting_date_sk")
     y1 = ends.select(*bk, F.col("ending_year").alias("endYear"), "ending_date_sk")
     # Year keys come from small lookup tables, before any shuffle on the title id.
     b = b.join(y0, bk + ["startYear"], "left").join(y1, bk + ["endYear"], "left")
-    # Every known title has its details rows, so the details join is inner: adaptive
-    # execution may then split a title holding a large share of rows on either side.
-    known = b.where(F.col("tconst").isNotNull()).join(d, bk + ["tconst"], "inner").join(s, bk + ["tconst"], "left")
+    # Every known title has its details rows and an episode row, real or blank, so both joins are
+    # inner: adaptive execution may then split a title holding a large share of rows on either side.
+    known = b.where(F.col("tconst").isNotNull()).join(d, bk + ["tconst"], "inner").join(s, bk + ["tconst"], "inner")
     unknown = b.where(F.col("tconst").isNull()).select(
         *b.columns,
         F.lit(None).cast("long").alias("media_details_sk"),
@@ -299,6 +299,19 @@ def lookup_keys(
     return known.unionByName(unknown)
 
 
+def completed_episodes(titles: DataFrame, series: DataFrame, batched: bool = False) -> DataFrame:
+    """Every episode row's key by its title id, and a NULL key for each known title without one.
+
+    Columns ``tconst`` and ``series_details_sk``. An inner join with these keeps
+    all titles that have an id.
+    """
+    keys = _b(batched) + ["tconst"]
+    rows = series.select(*_b(batched), F.col("series_episode_id").alias("tconst"), "series_details_sk")
+    ids = titles.where(F.col("tconst").isNotNull()).select(*keys).distinct()
+    blank = ids.join(rows.select(*keys).distinct(), keys, "left_anti")
+    return rows.unionByName(blank.withColumn("series_details_sk", F.lit(None).cast("long")))
+
+
 def completed_ratings(titles: DataFrame, ratings: DataFrame, batched: bool = False) -> DataFrame:
     """Every rating, and one without values for each title that has none.
 

@@ -33,6 +33,14 @@ def test_fact_reads_only_the_rating_columns_it_needs(spark, small):
         assert columns <= {"tconst", "averageRating", "numVotes"}
 
 
+def test_titles_meet_their_episodes_in_a_join_that_can_be_split(spark, small):
+    """Adaptive execution splits a hot key on both sides of an inner join only."""
+    for job in (star.lookup_dimension_keys, star.default_unknown_key):
+        plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        outer = [line for line in plan.split("\n") if "LeftOuter" in line]
+        assert outer and all("Year" in line for line in outer)
+
+
 def test_filter_and_columns_reach_the_scan(spark, small):
     df = feeds.known_start_years(spark, small)
     plan = df._jdf.queryExecution().executedPlan().toString()
