@@ -7,6 +7,8 @@ SQL over the raw tables (DuckDB dialect); the test suite compares the two.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -402,20 +404,23 @@ def fact_denormalized(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact row joined back to its dimensions into one wide row."""
     feeds, counters = _inputs(spark, folder)
     s = star.build_star(feeds, counters)
-    d = s.media_details_dim.select("media_details_sk", "media_id", "primary_title", "genre")
-    y0 = s.starting_date_dim
-    y1 = s.ending_date_dim
-    se = s.series_details_dim.select("series_details_sk", "series_parent_id", "season_number")
-    f = s.media_fact
+    return wide_facts(s.media_fact, s.tables()).select(
+        "media_id", "primary_title", "genre", "starting_year", "ending_year", "series_parent_id",
+        "season_number", "average_rating", "num_votes", "runtime_minutes",
+    )
+
+
+def wide_facts(facts: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """``facts`` with the attributes that their keys stand for, NULL for unknown ones."""
+    d = dims["media_details_dim"].select("media_details_sk", "media_id", "primary_title", "genre")
+    y0 = dims["starting_date_dim"].select("starting_date_sk", "starting_year")
+    y1 = dims["ending_date_dim"].select("ending_date_sk", "ending_year")
+    se = dims["series_details_dim"].select("series_details_sk", "series_parent_id", "season_number")
     return (
-        f.join(d, "media_details_sk", "left")
+        facts.join(d, "media_details_sk", "left")
         .join(y0, "starting_date_sk", "left")
         .join(y1, "ending_date_sk", "left")
         .join(se, "series_details_sk", "left")
-        .select(
-            "media_id", "primary_title", "genre", "starting_year", "ending_year", "series_parent_id",
-            "season_number", "average_rating", "num_votes", "runtime_minutes",
-        )
     )
 
 
