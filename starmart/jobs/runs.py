@@ -7,22 +7,34 @@ counter_after.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.functions.paths import MICROS_PER_MINUTE, utc_micros
 from starmart.jobs import common
 from starmart.jobs.common import counter_sql
 from starmart.jobs.star import star_ctes
-from starmart.plans.runs import FeedSource, StarLoad, load_daily_batches
-from starmart.session import new_work_dir
-
-
-def _run_summary_sql(gate: str = "", new_only: tuple[str, ...] = (), listed: bool = True) -> str:
-    """Reference SQL of a run's summary, one row per table: the star over readable rows, or over all if not ``listed``."""
-    files = """files AS (
-  SELECT path, feed, starts_with(key, 'tobeprocessed') AS pending,
+from starmart.operators.counters import TABLE_COUNTERS
+from starmart.plans.runs import NEW_FILES_ONLY, SUMMARY_SCHEMA, FeedSource, StarLoad, load_daily_batches
+from starmart.plans.star import STAR_TABLES
+from starmart.session import local_frame, new_work_dir
+
+
+def _run_summary_sql(
+    gate: str = "", new_only: tuple[str, ...] = (), listed: bool = True,
+    seen: str = "true", new: str = "starts_with(key, 'tobeprocessed')",
+) -> str:
+    """Reference SQL of a run's summary, one row per table: the star over readable rows, or over all if not ``listed``.
+
+    ``seen`` says which listed files the run knows of, ``new`` which ones it claims.
+    """
+    files = f"""files AS (
+  SELECT path, feed, {new} AS pending,
          CASE WHEN starts_with(key, 'tobeprocessed') THEN regexp_replace(key, '^[^/]*(/|$)', 'processing/')
               ELSE key END AS k
-  FROM file_manifest),
+  FROM file_manifest WHERE {seen}),
 readable AS (
   SELECT path, feed, pending FROM files
   WHERE regexp_full_match(k, 'processing/[^/]+/[^/]+/[^/]+/[^/]+/[^/]+\\.parquet')),
@@ -65,6 +77,27 @@ STAR_SCHEMA_INCREMENTAL_RUN_SQL = _run_summary_sql(
     "WHERE EXISTS (SELECT 1 FROM files WHERE pending)", ("title_basics", "title_episodes")
 )
 
+# Starts of the two loads that leave fresh files for later, and the age a file must have by then.
+SETTLED_STARTS = (dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 8, 1, tzinfo=dt.timezone.utc))
+SETTLED_MINUTES = 1
+
+
+def _settled_loads_sql() -> str:
+    """Each load's summary as if it were the first; keys of the second are then moved behind the first's."""
+    pending = "starts_with(key, 'tobeprocessed')"
+    old = [f"epoch_us(last_modified) <= {utc_micros(s) - SETTLED_MINUTES * MICROS_PER_MINUTE}" for s in SETTLED_STARTS]
+    first = _run_summary_sql("", NEW_FILES_ONLY, seen=f"(NOT {pending} OR {old[0]})")
+    second = _run_summary_sql("", NEW_FILES_ONLY, seen=f"(NOT {pending} OR {old[1]})", new=f"({pending} AND NOT {old[0]})")
+    return f"""WITH a AS ({first}),
+b AS ({second}),
+issued AS (SELECT table_name, coalesce(last_key - first_key + 1, 0) AS n FROM a)
+SELECT CAST(1 AS INTEGER) AS load, * FROM a
+UNION ALL
+SELECT 2, b.table_name, row_count, first_key + n, last_key + n, counter_after + n FROM b JOIN issued i ON i.table_name = b.table_name"""
+
+
+STAR_SCHEMA_SETTLED_LOADS_SQL = _settled_loads_sql()
+
 
 def feed_source(spark: SparkSession, folder: str) -> FeedSource:
     """The folder's listing and its five feeds, rows tagged with their file."""
@@ -97,6 +130,23 @@ def star_schema_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     return summary
 
 
+def star_schema_settled_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Two incremental loads that leave files uploaded less than a minute before their start, or after it, for later.
+
+    Seven rows per load; a load that finds nothing to claim leaves every counter as it is.
+    """
+    load, source = new_load(spark, folder, "star-settled"), feed_source(spark, folder)
+    parts = []
+    for number, start in enumerate(SETTLED_STARTS, 1):
+        summary = load.run(source, mode="incremental", export=False, min_age_minutes=SETTLED_MINUTES, run_start=start)
+        if summary.isEmpty():
+            counters = load.counters()
+            rows = [(t, 0, None, None, counters[TABLE_COUNTERS[t]] if t in TABLE_COUNTERS else None) for t in STAR_TABLES]
+            summary = local_frame(spark, rows, SUMMARY_SCHEMA)
+        parts.append(summary.select(F.lit(number).alias("load"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
 def star_schema_daily_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Replay pending files as one batch per upload day, keys continuing between batches."""
     load = new_load(spark, folder, "star-daily")

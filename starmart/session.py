@@ -46,7 +46,8 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
-def _fs_path(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -54,13 +55,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that holds it."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the caller created earlier in the same run."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = file_system(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
 

@@ -149,18 +149,22 @@ def read_feed_table(
     return conform(raw, feed, keep)
 
 
-def scan_feed_files(spark: SparkSession, root: str, feed: str, with_file_path: bool = True) -> DataFrame:
+def scan_feed_files(
+    spark: SparkSession, root: str, feed: str, with_file_path: bool = True, row_identity: bool = False
+) -> DataFrame:
     """Read the Parquet files exactly four folders below ``root/processing/``.
 
     Shallower and deeper files are ignored by the glob itself, so no listing
     of them reaches the driver. The source file of each row comes from the
-    ``_metadata`` column.
+    ``_metadata`` column. Rows that are to be numbered need ``row_identity``.
     """
     raw = spark.read.parquet(f"{root.rstrip('/')}/processing/*/*/*/*/*.parquet")
+    keep: tuple[str, ...] = ()
+    if row_identity:
+        raw, keep = with_row_identity(raw), ROW_IDENTITY
     if with_file_path:
-        raw = raw.withColumn(FILE_PATH, F.col("_metadata.file_path"))
-        return conform(raw, feed, keep=(FILE_PATH,))
-    return conform(raw, feed)
+        raw, keep = raw.withColumn(FILE_PATH, F.col("_metadata.file_path")), (FILE_PATH, *keep)
+    return conform(raw, feed, keep)
 
 
 def read_landed_feed(spark: SparkSession, root: str, feed: str, files: list[str] | None = None) -> DataFrame:
