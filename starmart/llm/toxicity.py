@@ -1,11 +1,14 @@
 """Scoring whole texts for toxicity with a subsequence string kernel.
 
 Two words are alike when they share subsequences of ``LENGTH`` characters; a
-skipped character halves a subsequence's weight, so ``id.iot`` still resembles
-``idiot``. A support vector machine over this kernel, with Nyström landmarks,
-learns which words mark toxic text. As the kernel is a sum over subsequences,
-the trained machine folds into one table of subsequence weights, and scoring a
-text takes a few array passes. A text's score comes from its worst words.
+skipped character halves a subsequence's weight, and signs between letters do
+not count, so ``id.iot`` and ``idxiot`` still resemble ``idiot``. A support vector
+machine over this kernel, with Nyström landmarks, learns which words mark toxic
+text. Only whole texts have labels, so each round takes as examples the words of
+toxic texts that the last machine found toxic, and the clean words that it took
+for toxic ones. As the kernel is a sum over subsequences, the trained machine
+folds into one table of subsequence weights, and scoring a text takes a few
+array passes. A text's score comes from its worst words.
 
 Only labels and texts are learned from; a score depends on the text alone.
 """
@@ -16,30 +19,37 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import textarrays as ta
 
-LENGTH = 4
+LENGTH = 5
 DECAY = 0.5
 #: Characters that may be skipped between neighbours of a subsequence.
-SKIPS = ((0, 0, 0), (1, 0, 0), (0, 1, 0), (0, 0, 1), (1, 1, 1), (2, 0, 0), (0, 2, 0))
-TABLE_BITS = 20
+SKIPS = ((0, 0, 0, 0), (1, 0, 0, 0), (0, 1, 0, 0), (0, 0, 1, 0), (0, 0, 0, 1))
+TABLE_BITS = 21
+SIGN = 28
 
-#: The fitting sample: so many labelled documents of each class at most, and words of each kind.
+#: The fitting sample: so many labelled documents of each class at most.
 SAMPLE_DOCS = 4000
-SAMPLE_WORDS = 4000
-LANDMARKS = 400
-#: Words of a toxic text that are held to make it so.
-BLAMED_WORDS = 3
+LANDMARKS = 1000
+#: Clean words that each round learns from: the ones that look worst, the most frequent, and others by chance.
+CLEAN_WORDS = (5000, 1500, 4000)
+ROUNDS = 4
+#: Each toxic word is also learned in so many disguises.
+DISGUISES = 1
+#: A first example's beginning occurs so often in toxic texts, and its share there is exp(ODDS) times that in clean ones.
+SUPPORT = 6
+ODDS = 3.5
 THRESHOLD = 0.3
 
 
 def _symbols() -> np.ndarray:
     """A byte's symbol: 0 white space, letters, digits, signs, and the bytes of other characters."""
-    out = np.full(256, 28, np.int64)
+    out = np.full(256, SIGN, np.int64)
     out[:33] = 0
     for k in range(26):
         out[65 + k] = out[97 + k] = 1 + k
@@ -49,10 +59,13 @@ def _symbols() -> np.ndarray:
 
 
 SYMBOLS = _symbols()
+_SIGNS = "".join(chr(k) for k in range(33, 127) if SYMBOLS[k] == SIGN)
 
 
 def _joined(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows with a space around each, and single letters spaced out (``i d i o t``) joined to a word."""
+    """The rows without signs, with a space around each, and single letters spaced out (``i d i o t``) joined to a word."""
+    letters = SYMBOLS[data] != SIGN
+    data, offsets = data[letters], np.concatenate([[0], np.cumsum(letters)])[offsets]
     data, offsets = np.insert(data, offsets, 32), offsets + np.arange(len(offsets))
     space = ta.SPACE[data]
     alone = np.zeros(len(data), bool)
@@ -174,12 +187,94 @@ def _fit_texts(inputs: np.ndarray, toxic: np.ndarray, share: np.ndarray) -> np.n
     return weights
 
 
+def _first_examples(words: pd.DataFrame, sampled: dict[int, int]) -> np.ndarray:
+    """Words of which some beginning is frequent in toxic texts and rare in clean ones.
+
+    Insults come with many endings; their beginning gathers the evidence that
+    each form alone lacks. A small sample makes do with less support.
+    """
+    beginnings: dict[str, list[int]] = {}
+    for word, bad, good in words.itertuples(index=False):
+        for k in range(4, min(8, len(word)) + 1):
+            counts = beginnings.setdefault(word[:k], [0, 0])
+            counts[0] += bad
+            counts[1] += good
+
+    def odds(word: str, support: int) -> float:
+        counts = [beginnings[word[:k]] for k in range(4, min(8, len(word)) + 1)]
+        return max((np.log((bad + 0.1) / sampled[1] / ((good + 0.5) / sampled[0])) for bad, good in counts if bad >= support), default=-np.inf)
+
+    toxic = np.flatnonzero(words["bad"])
+    for support in range(SUPPORT, 0, -1):
+        chosen = toxic[[odds(word, support) > ODDS * support / SUPPORT for word in words["word"].iloc[toxic]]] if len(toxic) else toxic
+        if len(chosen):
+            break
+    return chosen
+
+
+def disguised(word: str, rng: np.random.Generator) -> str:
+    """``word`` with one letter put in or doubled."""
+    at = int(rng.integers(1, len(word)))
+    return word[:at] + (word[at - 1] if rng.random() < 0.5 else chr(97 + int(rng.integers(26)))) + word[at:]
+
+
+def _fit_rounds(words: pd.DataFrame, sampled: dict[int, int]) -> tuple[np.ndarray, float]:
+    """The machine after ``ROUNDS`` rounds over all ``words`` (word, bad, good: toxic and clean texts that hold it)."""
+    first = _first_examples(words, sampled)
+    odds = np.log((words["bad"] + 0.1) / sampled[1] / ((words["good"] + 0.1) / sampled[0])).to_numpy()
+    clean = np.flatnonzero(words["good"])
+    frequent = clean[np.argsort(-words["good"].to_numpy()[clean], kind="stable")][: CLEAN_WORDS[1]]
+    rng, toxic, worst = np.random.default_rng(5), first, clean[:0]
+    for _ in range(ROUNDS):
+        others = rng.permutation(clean)[: CLEAN_WORDS[2] + CLEAN_WORDS[0] - len(worst)]
+        negative = np.setdiff1d(np.concatenate([worst, frequent, others]), toxic)
+        if not len(toxic) or not len(negative):
+            return np.zeros(1 << TABLE_BITS, np.float32), 0.0
+        insults = words["word"].iloc[toxic].tolist()
+        insults += [disguised(word, rng) for word in insults for _ in range(DISGUISES)]
+        examples = insults + words["word"].iloc[negative].tolist()
+        table, bias = _fit_words(examples, np.repeat([1, 0], [len(insults), len(negative)]))
+        scores = np.concatenate([word_by_word(pa.array(words["word"].iloc[k : k + 50000]), table) for k in range(0, len(words), 50000)]) - bias
+        worst = clean[np.argsort(-scores[clean], kind="stable")][: CLEAN_WORDS[0]]
+        toxic = np.union1d(np.flatnonzero((scores > 0.3) & (words["bad"] > 0) & (odds > 1.5)), first[scores[first] > -0.5])
+    return table, bias
+
+
+def word_by_word(words: pa.Array, table: np.ndarray) -> np.ndarray:
+    """The score of each single word; 0 for one without letters."""
+    out = []
+    for data, offsets in ta.slices(words):
+        scores, first = word_scores(data, offsets, table)
+        own = np.zeros(len(first) - 1)
+        own[np.diff(first) > 0] = scores[first[:-1][np.diff(first) > 0]]
+        out.append(own)
+    return np.concatenate(out)
+
+
+def _copy_marks(column: pa.Array) -> dict[str, np.ndarray]:
+    """The least hash of three consecutive words of each text; near copies mostly share it, other texts do not."""
+    parts = []
+    for data, offsets in ta.slices(column):
+        starts, ends, first = ta.word_spans(data, offsets)
+        windows = ta.window_hashes(np.append(ta.span_hashes(data, starts, ends), np.zeros(2, np.uint64)), 3)
+        marks = np.zeros(len(offsets) - 1, np.uint64)
+        filled = np.diff(first) > 0
+        if filled.any():
+            # Windows that reach into the next text are left out where the text has others.
+            last = np.repeat(first[1:] - 2, np.diff(first))
+            inner = (np.arange(len(windows)) < last) | np.repeat(np.diff(first) < 3, np.diff(first))
+            marks[filled] = np.minimum.reduceat(np.where(inner, windows, np.uint64(2**64 - 1)), first[:-1][filled])
+        parts.append(marks.astype(np.int64))
+    return {"mark": np.concatenate(parts) if parts else np.zeros(0, np.int64)}
+
+
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on at most ``SAMPLE_DOCS`` labelled documents of each class.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1, null
-    rows are ignored). With one class only, every text gets that class's share
-    as its score.
+    rows are ignored). Of near copies one counts, or their rare words would look
+    like a mark of their label. With one class only, every text gets that
+    class's share as its score.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic"))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -188,26 +283,17 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), 0.0, np.array([0, 0, 0, level]))
     by_hash = (F.xxhash64("_id"), F.col("_id"))
     sample = known.where("toxic = 1").orderBy(*by_hash).limit(SAMPLE_DOCS).union(known.where("toxic = 0").orderBy(*by_hash).limit(SAMPLE_DOCS))
-    texts = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select(F.col("doc_id").alias("row"), "toxic", F.coalesce("text", F.lit("")).alias("text")).persist()
+    texts = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select(F.col("doc_id").alias("row"), "toxic", F.coalesce("text", F.lit("")).alias("text"))
+    texts = ta.map_texts(texts, _copy_marks, "mark long", "copy").persist()
 
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    spoken = texts.select("row", "toxic", F.explode(F.array_distinct(F.split(lower, r"[\x20\x09-\x0D]+"))).alias("word")).where(F.length("word").between(2, 40))
-    words = spoken.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    single = texts.groupBy("copy.mark", "toxic").agg(F.min("row").alias("row"))
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ" + _SIGNS, "abcdefghijklmnopqrstuvwxyz")
+    spoken = texts.join(F.broadcast(single.select("row")), "row").select("toxic", F.explode(F.array_distinct(F.split(lower, r"[\x20\x09-\x0D]+"))).alias("word"))
+    words = spoken.where(F.length("word").between(3, 40)).groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     sampled = {y: min(n, SAMPLE_DOCS) for y, n in counts.items()}
-    odds = F.log((F.col("bad") + 0.1) / sampled[1]) - F.log((F.col("good") + 0.1) / sampled[0])
-    words = words.withColumn("odds", odds)
-    # A toxic text is put down to those of its words that set toxic texts apart most. Rare
-    # words that only its copies share lose to words that many different toxic texts hold.
-    blamed = spoken.where("toxic = 1").join(words.where((F.col("bad") >= 2) & (F.col("odds") > 2)), "word")
-    blamed = blamed.withColumn("place", F.row_number().over(Window.partitionBy("row").orderBy(F.desc("odds"), "word")))
-    marks = blamed.where(F.col("place") <= BLAMED_WORDS).groupBy("word").agg(F.max("bad").alias("bad")).orderBy(F.desc("bad"), "word").limit(SAMPLE_WORDS)
-    others = words.where((F.col("good") >= 1) & (F.col("odds") < 1)).orderBy(F.desc(F.log("good") + F.pmod(F.xxhash64("word"), F.lit(1000)) / 200), "word").limit(3 * SAMPLE_WORDS)
-    rows = marks.select("word", F.lit(1).alias("y")).union(others.select("word", F.lit(0))).toArrow().to_pandas()
-    if rows["y"].nunique() < 2:
-        rows = rows._append([{"word": "", "y": 0}, {"word": "", "y": 1}], ignore_index=True)
-    table, bias = _fit_words(rows["word"].tolist(), rows["y"].to_numpy())
-
-    measured = ta.map_texts(texts, lambda c: dict(zip("abcd", features(c, table, bias).T, strict=True)), "a double, b double, c double, d double", "f")
+    table, bias = _fit_rounds(words.orderBy("word").toArrow().to_pandas(), sampled)
+
+    measured = ta.map_texts(texts.drop("copy"), lambda c: dict(zip("abcd", features(c, table, bias).T, strict=True)), "a double, b double, c double, d double", "f")
     rows = measured.select("toxic", "f.*").toArrow().to_pandas()
     texts.unpersist()
     toxic = rows.pop("toxic").to_numpy()
