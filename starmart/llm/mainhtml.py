@@ -23,6 +23,8 @@ TAG = re.compile(
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[a-z]+")
+#: Class names that say what an element has beside it, not what it is, and sections of an article that sound like noise.
+STATE = re.compile(r"(?<![^\s])(?:(?:has|with|without|no)[-_]\S*|related[-_]works?(?!\S))")
 
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg"}
@@ -66,7 +68,7 @@ class Page:
                 self.text(" ")
             if tag[1]:
                 self.close(name)
-            elif name not in VOID:
+            elif name not in VOID and not (name == "svg" and tag[3].endswith("/")):
                 self.start(name, tag[3])
                 if name in RAW:
                     end = re.compile(f"</{re.escape(name)}\\s*>", re.I).search(html, at)
@@ -86,7 +88,7 @@ class Page:
             self.close("p")  # a new block ends an open paragraph
         noisy = name in LEFT_OUT
         if attributes and not noisy and name not in ("html", "body", "article", "main"):
-            noisy = any(not NOISE.isdisjoint(WORD.findall("".join(filter(None, found)).lower())) for found in NAMES.findall(attributes))
+            noisy = any(not NOISE.isdisjoint(WORD.findall(STATE.sub("", "".join(filter(None, found)).lower()))) for found in NAMES.findall(attributes))
         self.tags.append(name)
         self.parents.append(self.open[-1])
         self.last.append(0)

@@ -335,5 +335,6 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The rows of ``docs`` without all but the first of each group of near duplicates."""
-    dropped = near_duplicates(docs.select("doc_id", "text")).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    name = ta.free_name(docs, "dropped")
+    dropped = near_duplicates(docs.select("doc_id", "text")).where(~F.col("kept")).select(F.col("doc_id").alias(name))
+    return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")

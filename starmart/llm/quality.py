@@ -291,13 +291,14 @@ def judge(measured: DataFrame, bands: DataFrame, quality: str = "quality") -> Da
     language's band; the band widens for short texts, whose perplexity is noisy.
     """
     q = F.col(quality)
-    bands = bands.select(F.col("lang").alias("_lang"), "middle", "spread")
+    lang, band = ta.free_name(measured, "band_lang"), ta.free_name(measured, "band")
+    bands = bands.select(F.col("lang").alias(lang), F.struct("middle", "spread").alias(band))
     failed = _fails(q["n_words"], q["n_repeat_words"])
-    away = (q["log_perplexity"] - F.col("middle")) / F.greatest("spread", F.lit(LEAST_SPREAD))
+    away = (q["log_perplexity"] - F.col(band)["middle"]) / F.greatest(F.col(band)["spread"], F.lit(LEAST_SPREAD))
     away = away * F.sqrt(F.least(q["n_chars"], F.lit(SETTLED_CHARS)) / SETTLED_CHARS)
     kept = ~failed & F.coalesce(away.between(-BAND[0], BAND[1]), F.lit(False))
     # One row per language, as many as there are models, which every task holds anyway.
-    return measured.join(F.broadcast(bands), measured["lang"].eqNullSafe(bands["_lang"]), "left").select(
+    return measured.join(F.broadcast(bands), measured["lang"].eqNullSafe(bands[lang]), "left").select(
         *[measured[c] for c in measured.columns if c != quality],
         q.withField("base_failed", failed).withField("kept", kept).alias(quality),
     )
