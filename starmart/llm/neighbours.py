@@ -3,41 +3,47 @@
 Every vector is stored in the list of its nearest centroid, and a vector near a
 boundary also in the next ones. A query walks a graph of the centroids and
 searches the lists whose distance is within a ratio of the nearest; the ratio is
-set from a sample so that nearly all true neighbours are reached. Long lists are
-dealt into blocks, so no task holds a list whole.
+set from a sample so that nearly all true neighbours are reached. The nearest
+lists are searched first: what they hold sets the score that a vector of any
+other list must reach, so few vectors leave those lists at any size of the table.
+Long lists and the queries of popular ones are dealt into blocks, so no task
+holds either whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Vectors on which centroids and the ratio are fitted.
+from starmart.session import materialize
+
+#: Vectors on which centroids and the ratio are fitted, at least; large tables take ``SAMPLE_PER_LIST`` for each list.
 SAMPLE = 4096
-MOST_LISTS = 1024
+SAMPLE_PER_LIST = 16
 REPLICAS = 3
 #: A vector is also stored in lists up to this much farther than its nearest.
 BOUNDARY = 1.08
 #: Share of the sample's true neighbours that the chosen lists must hold.
 REACH = 0.97
+#: Lists of each query that are searched before the others.
+FIRST_LISTS = 4
+#: Vectors, and queries, that meet in one group.
 BLOCK = 4096
 GRAPH_DEGREE = 16
 
 
 @dataclass
 class Index:
-    """Centroids with their graph, the sample, its lists, and the ratio of distances within which lists are searched."""
+    """Centroids with their graph, about how many vectors each list holds, and the ratio of distances within which lists are searched."""
 
     centroids: np.ndarray
     graph: np.ndarray
-    sample: np.ndarray
-    sample_ids: np.ndarray
-    stored: np.ndarray  # which lists hold each vector of the sample
+    held: np.ndarray
     longest: float
     ratio: float
 
@@ -48,13 +54,15 @@ class Index:
 
     def lists_of(self, vectors: np.ndarray) -> list[np.ndarray]:
         """The lists that store each vector."""
-        away = distances(self.lifted(vectors), self.centroids)
-        nearest = np.argsort(away, axis=1)[:, :REPLICAS]
-        near = np.take_along_axis(away, nearest, 1)
-        return [row[own <= own[0] * BOUNDARY + 1e-12] for row, own in zip(nearest, near, strict=True)]
+        lists = []
+        for away in distances_in_parts(self.lifted(vectors), self.centroids):
+            nearest = np.argsort(away, axis=1)[:, :REPLICAS]
+            near = np.take_along_axis(away, nearest, 1)
+            lists += [row[own <= own[0] * BOUNDARY + 1e-12] for row, own in zip(nearest, near, strict=True)]
+        return lists
 
     def search_lists(self, query: np.ndarray, neighbours: int) -> np.ndarray:
-        """The lists to search: a walk from a few centroids to ever nearer ones, then on to all within the ratio.
+        """The lists to search, nearest first: a walk from a few centroids to ever nearer ones, then on to all within the ratio.
 
         If these hold few vectors, the next nearest are searched as well.
         """
@@ -70,53 +78,64 @@ class Index:
             front = np.unique(self.graph[good])
             front = front[~seen[front]]
         near = np.flatnonzero(away <= away.min() * self.ratio + 1e-12)
-        if self.stored[:, near].any(axis=1).sum() <= neighbours:
-            order = np.argsort(distances(query[None], self.centroids)[0])
-            held = np.cumsum(self.stored[:, order].sum(axis=0))
-            near = order[: int(np.searchsorted(held, REPLICAS * (neighbours + 1))) + 1]
-        return near
+        # A vector is counted once in each of the lists that store it.
+        enough = REPLICAS * (neighbours + 1)
+        if self.held[near].sum() < enough:
+            away = distances(query[None], self.centroids)[0]
+            order = np.argsort(away)
+            near = order[: int(np.searchsorted(np.cumsum(self.held[order]), enough)) + 1]
+        return near[np.argsort(away[near], kind="stable")]
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, (a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T))
 
 
+def distances_in_parts(a: np.ndarray, b: np.ndarray, rows: int = 1024) -> Iterator[np.ndarray]:
+    """``distances`` for some rows of ``a`` at a time."""
+    return (distances(a[k : k + rows], b) for k in range(0, len(a), rows))
+
+
 def balanced_centroids(points: np.ndarray, count: int, rounds: int = 12, seed: int = 11) -> np.ndarray:
     """K-means in which a cluster above the mean size looks farther away."""
     centroids = points[np.random.default_rng(seed).permutation(len(points))[:count]].copy()
     weight = np.ones(len(centroids))
     for _ in range(rounds):
-        nearest = (distances(points, centroids) * weight).argmin(axis=1)
+        nearest = np.concatenate([(away * weight).argmin(axis=1) for away in distances_in_parts(points, centroids)])
         size = np.bincount(nearest, minlength=len(centroids))
-        for k in np.flatnonzero(size):
-            centroids[k] = points[nearest == k].mean(axis=0)
+        sums = np.zeros_like(centroids)
+        np.add.at(sums, nearest, points)
+        centroids[size > 0] = sums[size > 0] / size[size > 0, None]
         weight *= np.clip((size + 1) / (size.mean() + 1), 0.5, 2.0) ** 0.1
     return centroids
 
 
-def fit(vectors: DataFrame, neighbours: int) -> Index:
-    """Fit the index on a sample of ``SAMPLE`` vectors drawn by hash."""
+def fit(vectors: DataFrame, neighbours: int) -> Index | None:
+    """Fit the index on a sample drawn by hash; None for an empty table.
+
+    The number of lists, and with it the sample, grows with the square root of
+    the table: a billion vectors make 7,900 lists from a sample of 126,000.
+    """
     total, longest = vectors.agg(F.count("*"), F.max(F.sqrt(F.aggregate("vec", F.lit(0.0), lambda s, x: s + x * x)))).first()
-    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow().to_pandas()
-    sample = np.array(rows["vec"].tolist(), np.float64).reshape(len(rows), -1 if len(rows) else 1)
-    index = Index(np.zeros((0, 1)), np.zeros((0, 1), int), sample, rows["vec_id"].to_numpy(), np.zeros((0, 0), bool), longest or 1.0, 1.0)
-    if not len(sample):
-        return index
-    points = index.lifted(sample)
-    index.centroids = balanced_centroids(points, int(np.clip(round(total**0.5 / 4), 1, MOST_LISTS)))
-    index.graph = np.argsort(distances(index.centroids, index.centroids), axis=1)[:, : GRAPH_DEGREE + 1]
+    if not total:
+        return None
+    lists = max(1, round(total**0.5 / 4))
+    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(SAMPLE, SAMPLE_PER_LIST * lists)).select("vec").toArrow()
+    index = Index(np.zeros((0, 1)), np.zeros((0, 1), int), np.zeros(0), longest, 1.0)
+    points = index.lifted(_matrix(rows["vec"].combine_chunks()))
+    index.centroids = balanced_centroids(points, lists)
+    index.graph = np.concatenate([np.argsort(away, axis=1)[:, : GRAPH_DEGREE + 1] for away in distances_in_parts(index.centroids, index.centroids)])
 
     # The ratio at which the sample's own neighbours lie in the lists searched.
-    queries = points[: min(256, len(points))].copy()
+    points = points[:SAMPLE]
+    queries = points[:256].copy()
     queries[:, -1] = 0
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-300)
-    k = max(1, min(neighbours * len(sample) // max(1, total), neighbours, len(sample) - 1))
+    k = max(1, min(neighbours * len(points) // total, neighbours, len(points) - 1))
     near = np.argsort(-(queries @ points.T), axis=1)[:, 1 : k + 1]
     away = distances(queries, index.centroids)
-    stored = index.lists_of(sample)
-    index.stored = np.zeros((len(sample), len(index.centroids)), bool)
-    for k, lists in enumerate(stored):
-        index.stored[k, lists] = True
+    stored = index.lists_of(points[:, :-1] * longest)
+    index.held = np.bincount(np.concatenate(stored), minlength=len(index.centroids)) * (total / len(points))
     needed = [away[q, stored[v]].min() / max(away[q].min(), 1e-12) for q in range(len(queries)) for v in near[q]]
     index.ratio = float(np.quantile(needed, REACH)) if needed else 1.0
     return index
@@ -126,15 +145,60 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+PAIRS = "query_id long, vec_id long, score double"
+
+
+def _compare(neighbours: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The function that finds, for each query of a group, the best of the group's vectors that reach the query's ``least`` score."""
+
+    def compare(stored: pa.Table, asked: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(stored) and len(asked):
+            ids, vectors = stored["vec_id"].to_numpy(), _matrix(stored["vec"].combine_chunks())
+            names, queries, least = asked["query_id"].to_numpy(), _matrix(asked["vec"].combine_chunks()), asked["least"].to_numpy()
+            longest = np.linalg.norm(vectors, axis=1).max()
+            repeats = len(ids) - len(np.unique(ids))  # these may stand among the best without adding a vector
+            for k in range(0, len(names), 32):
+                part, own = queries[k : k + 32], names[k : k + 32]
+                rough = part @ vectors.T
+                rough[own[:, None] == ids] = -np.inf
+                floor = least[k : k + 32]
+                if len(ids) > neighbours + repeats:
+                    floor = np.maximum(floor, np.partition(rough, -neighbours - repeats, axis=1)[:, -neighbours - repeats])
+                slack = 1e-9 * np.linalg.norm(part, axis=1) * longest
+                q, v = np.nonzero((rough >= (floor - slack)[:, None]) & (rough > -np.inf))
+                score = np.einsum("nd,nd->n", part[q], vectors[v])  # the same for equal vectors, unlike a matrix product
+                order = np.lexsort((ids[v], -score, q))
+                if repeats:
+                    _, at = np.unique(np.stack([q[order], ids[v[order]]]), axis=1, return_index=True)
+                    order = order[np.sort(at)]
+                q, v, score = q[order], v[order], score[order]
+                best = np.arange(len(q)) - np.searchsorted(q, q) < neighbours
+                found.append((own[q[best]], ids[v[best]], score[best]))
+        return pa.table([np.concatenate(x) for x in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])
+
+    return compare
+
+
+def _best(pairs: DataFrame, neighbours: int) -> DataFrame:
+    """query_id, rank, vec_id, score of each query's best pairs; a vector found in several lists counts once."""
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20) -> DataFrame:
     """query_id, rank, vec_id, score: for each query the rows of largest inner product but its own, ties to the smaller vec_id.
 
-    Both tables have vec_id and vec (doubles of equal length, finite, not all zero).
+    Both tables have vec_id and vec (doubles of equal length, finite, not all
+    zero); other columns are ignored. Rows that share a vec_id count as one
+    vector, at their best score. An empty table gives no rows.
     """
+    spark = vectors.sparkSession
     index = fit(vectors, neighbours)
-    if not len(index.sample):
-        return vectors.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
-    shared = vectors.sparkSession.sparkContext.broadcast(index)
+    if index is None:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    shared = spark.sparkContext.broadcast(index)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,53 +208,41 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20) -> Dat
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(lists)), batch.column(0).take(rows), batch.column(1).take(rows)], ["list", "vec_id", "vec"])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            vectors, ids = _matrix(batch.column(1)), batch.column(0).to_numpy()
-            units = np.hstack([vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.zeros((len(ids), 1))])
-            lists = [index.search_lists(q, neighbours) for q in units]
-            # The k-th best of the sample's vectors in these lists bounds the k-th best of all from below.
-            least = np.full(len(ids), -np.inf)
-            for k, own in enumerate(lists):
-                scores = index.sample[index.stored[:, own].any(axis=1) & (index.sample_ids != ids[k])] @ vectors[k]
-                if len(scores) >= neighbours:
-                    least[k] = np.partition(scores, -neighbours)[-neighbours]
-            rows = pa.array(np.repeat(np.arange(len(lists)), [len(x) for x in lists]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(lists)), batch.column(0).take(rows), batch.column(1).take(rows), pa.array(least).take(rows)], ["list", "vec_id", "vec", "least"]
-            )
+            if batch.num_rows:
+                own = _matrix(batch.column(1))
+                units = np.hstack([own / np.linalg.norm(own, axis=1, keepdims=True), np.zeros((len(own), 1))])
+                lists = pa.array([shared.value.search_lists(q, neighbours) for q in units], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["query_id", "vec", "lists"])
 
-    def compare(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        if not len(stored) or not len(asked):
-            return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], names=["query_id", "vec_id", "score"])
-        ids, vectors = stored["vec_id"].to_numpy(), _matrix(stored["vec"].combine_chunks())
-        names, queries, least = asked["vec_id"].to_numpy(), _matrix(asked["vec"].combine_chunks()), asked["least"].to_numpy()
-        found = []
-        for k in range(0, len(names), 256):
-            part = queries[k : k + 256]
-            rough = 1e-9 * np.linalg.norm(part, axis=1) * np.linalg.norm(vectors, axis=1).max()
-            q, v = np.nonzero(part @ vectors.T >= (least[k : k + 256] - rough)[:, None])
-            q, v = q[(own := names[k + q] != ids[v])] + k, v[own]
-            score = np.einsum("nd,nd->n", queries[q], vectors[v])  # the same for equal vectors, unlike a matrix product
-            order = np.lexsort((ids[v], -score, q))
-            q, v, score = q[order], v[order], score[order]
-            place = np.arange(len(q)) - np.searchsorted(q, q)
-            best = place < neighbours
-            found.append((names[q[best]], ids[v[best]], score[best]))
-        return pa.table([np.concatenate(x) for x in zip(*found, strict=True)], names=["query_id", "vec_id", "score"])
+    def blocks(lists: DataFrame) -> Column:
+        """How many blocks the rows of each list make; one number per list comes to the driver."""
+        counts = {r["list"]: r["count"] for r in lists.groupBy("list").count().collect()}
+        numbers = F.array(*(F.lit(-(-counts.get(k, 1) // BLOCK)).cast("long") for k in range(len(index.centroids))))
+        return F.element_at(numbers, F.col("list").cast("int") + 1)
 
     placed = vectors.select("vec_id", "vec").mapInArrow(store, "list long, vec_id long, vec array<double>")
-    sizes = {r["list"]: -(-r["n"] // BLOCK) for r in placed.groupBy("list").agg(F.count("*").alias("n")).collect()}
-    blocks = F.element_at(F.array(*(F.lit(sizes.get(k, 1)) for k in range(len(index.centroids)))), F.col("list").cast("int") + 1)
-    placed = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
-    asked = queries.select("vec_id", "vec").mapInArrow(ask, "list long, vec_id long, vec array<double>, least double")
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), (blocks - 1).cast("long"))))
-    pairs = placed.groupBy("list", "block").cogroup(asked.groupBy("list", "block")).applyInArrow(compare, "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best))
-    return ranked.where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
+    asked = materialize(queries.select("vec_id", "vec").mapInArrow(ask, "query_id long, vec array<double>, lists array<long>"), "queries")
+    stored_blocks, asked_blocks = blocks(placed), blocks(asked.select(F.explode("lists").alias("list")))
+
+    def every(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+    # Each block of a list's vectors meets each block of its queries once.
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), stored_blocks)).withColumn("query_block", every(asked_blocks))
+
+    def search(asked: DataFrame, lists: Column) -> DataFrame:
+        dealt = asked.select("query_id", "vec", "least", F.explode(lists).alias("list"))
+        dealt = dealt.withColumn("query_block", F.pmod(F.xxhash64("query_id"), asked_blocks)).withColumn("block", every(stored_blocks))
+        key = ["list", "block", "query_block"]
+        return placed.groupBy(*key).cogroup(dealt.groupBy(*key)).applyInArrow(_compare(neighbours), PAIRS)
+
+    first = search(asked.withColumn("least", F.lit(float("-inf"))), F.slice("lists", 1, FIRST_LISTS))
+    first = materialize(_best(first, neighbours).drop("rank"), "first")
+    # A query whose first lists hold too few vectors takes whatever the others have.
+    least = first.groupBy("query_id").agg(F.when(F.count("*") == neighbours, F.min("score")).alias("least"))
+    others = asked.join(least, "query_id", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
+    return _best(first.unionByName(search(others, F.slice("lists", FIRST_LISTS + 1, len(index.centroids)))), neighbours)
 
 
 def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:

@@ -149,6 +149,22 @@ def test_vector_search_finds_nearly_all_neighbours(spark):
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_vector_search_in_blocks_with_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 16)
+    monkeypatch.setattr(neighbours, "REACH", 1.0)
+    points = np.random.default_rng(3).normal(size=(300, 4))
+    rows = [(k, [float(x) for x in points[k]]) for k in [*range(300), *range(0, 300, 3), *range(0, 300, 3)]]
+    vectors = spark.createDataFrame(rows, "vec_id long, vec array<double>")
+    found = {}
+    for r in neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 5).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    hits = [len(set(own) & set(np.argsort(-scores[k])[:5])) for k, own in found.items()]
+    assert set(found) == set(range(0, 300, 20)) and all(len(set(own)) == 5 for own in found.values())
+    assert sum(hits) >= 0.95 * 5 * len(found)
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     page = (
         "<html><head><title>t</title></head><body><nav><a href=/>home</a></nav><div class='cookie-notice'>We use cookies, many, many.</div>"
