@@ -152,23 +152,30 @@ def _fit_words(words: list[str], toxic: np.ndarray, seed: int = 5) -> tuple[np.n
             own = slice(bounds[word], bounds[word + 1])
             np.add.at(table, place[own][inside[own]], amount * weight / norm[word])
 
-    kernel = np.empty((len(words), len(chosen)))
+    # One large matrix: the kernel's columns, which the landmarks' root then turns into inputs some rows at a time.
+    inputs = np.ones((len(words), len(chosen) + 1))
+    parts = [slice(k, k + 1024) for k in range(0, len(words), 1024)]
     for k, word in enumerate(chosen):
         add(word, 1.0)
-        kernel[:, k] = ta.sums(sum(table[place] * inside * weight for place, weight, inside in found), bounds) / norm
+        inputs[:, k] = ta.sums(sum(table[place] * inside * weight for place, weight, inside in found), bounds) / norm
         for place, _, _ in found:
             table[place[bounds[word] : bounds[word + 1]]] = 0
-    values, vectors = np.linalg.eigh(kernel[chosen])
+    values, vectors = np.linalg.eigh(inputs[chosen, :-1])
     root = vectors / np.sqrt(np.maximum(values, 1e-3))
-    inputs = np.hstack([kernel @ root, np.ones((len(words), 1))])
+    for part in parts:
+        inputs[part, :-1] = inputs[part, :-1] @ root
 
     # Squared hinge loss by Newton steps on the words inside the margin; classes weigh alike.
     sign, share = np.where(toxic == 1, 1.0, -1.0), np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic == 0).sum()))
     weights = np.zeros(inputs.shape[1])
     for _ in range(30):
         inside = sign * (inputs @ weights) < 1
-        own, amount = inputs[inside], share[inside]
-        solved = np.linalg.solve((own * amount[:, None]).T @ own + 1e-4 * np.eye(len(weights)), own.T @ (amount * sign[inside]))
+        left, right = 1e-4 * np.eye(len(weights)), np.zeros(len(weights))
+        for part in parts:
+            own, amount = inputs[part][inside[part]], share[part][inside[part]]
+            left += (own * amount[:, None]).T @ own
+            right += own.T @ (amount * sign[part][inside[part]])
+        solved = np.linalg.solve(left, right)
         if np.allclose(solved, weights, atol=1e-6):
             break
         weights = solved
@@ -193,20 +200,17 @@ def _first_examples(words: pd.DataFrame, sampled: dict[int, int]) -> np.ndarray:
     Insults come with many endings; their beginning gathers the evidence that
     each form alone lacks. A small sample makes do with less support.
     """
-    beginnings: dict[str, list[int]] = {}
-    for word, bad, good in words.itertuples(index=False):
-        for k in range(4, min(8, len(word)) + 1):
-            counts = beginnings.setdefault(word[:k], [0, 0])
-            counts[0] += bad
-            counts[1] += good
-
-    def odds(word: str, support: int) -> float:
-        counts = [beginnings[word[:k]] for k in range(4, min(8, len(word)) + 1)]
-        return max((np.log((bad + 0.1) / sampled[1] / ((good + 0.5) / sampled[0])) for bad, good in counts if bad >= support), default=-np.inf)
-
-    toxic = np.flatnonzero(words["bad"])
+    bad, good = np.zeros((2, len(words), 5))
+    for k in range(4, 9):
+        long = np.flatnonzero(words["word"].str.len() >= k)
+        sums = words.iloc[long].groupby(words["word"].iloc[long].str[:k])[["bad", "good"]].transform("sum")
+        bad[long, k - 4], good[long, k - 4] = sums["bad"], sums["good"]
+    odds = np.log((bad + 0.1) / sampled[1] / ((good + 0.5) / sampled[0]))
+
+    toxic = words["bad"].to_numpy() > 0
     for support in range(SUPPORT, 0, -1):
-        chosen = toxic[[odds(word, support) > ODDS * support / SUPPORT for word in words["word"].iloc[toxic]]] if len(toxic) else toxic
+        best = np.where(bad >= support, odds, -np.inf).max(axis=1)
+        chosen = np.flatnonzero(toxic & (best > ODDS * support / SUPPORT))
         if len(chosen):
             break
     return chosen
