@@ -62,8 +62,9 @@ def near_words(words: DataFrame) -> DataFrame:
     def signed(struck: int, longer: Column, word: str, n: str) -> DataFrame:
         return letters.select(_signatures(struck, longer).alias("signature"), F.col("word").alias(word), F.col("n").alias(n))
 
-    replaced = signed(2, size, "word", "n").join(signed(2, size, "other", "other_n"), "signature").where("word < other")
-    added = signed(1, size + 1, "word", "n").join(signed(1, size, "other", "other_n"), "signature")
+    # Both sides are shuffled: the signatures take many times the room of the stored words, by whose size Spark would choose a broadcast.
+    replaced = signed(2, size, "word", "n").hint("merge").join(signed(2, size, "other", "other_n"), "signature").where("word < other")
+    added = signed(1, size + 1, "word", "n").hint("merge").join(signed(1, size, "other", "other_n"), "signature")
     return replaced.unionAll(added).where(F.levenshtein("word", "other", 1) == 1).drop("signature").distinct()
 
 

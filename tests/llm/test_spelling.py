@@ -63,3 +63,11 @@ def test_no_words(spark):
     docs = spark.createDataFrame([(None,), ("",)], "text string")
     assert spelling.group_variants(docs).count() == 0
     assert spelling.group_variants(docs.limit(0)).count() == 0
+
+
+def test_signatures_of_few_words_are_not_broadcast(spark, capsys):
+    words = spark.createDataFrame([("planet", 50), ("plnaet", 6), ("planets", 9)], "word string, n long")
+    pairs = spelling.near_words(words)
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert [tuple(r) for r in pairs.collect()] in ([("planet", 50, "planets", 9)], [("planets", 9, "planet", 50)])
