@@ -1,9 +1,10 @@
 """Nearest vectors by inner product, through balanced posting lists.
 
 Every vector is stored in the list of its nearest centroid, and a vector near a
-boundary also in the next ones. A query walks a graph of the centroids and
-searches the lists whose distance is within a ratio of the nearest; the ratio is
-set from a sample so that nearly all true neighbours are reached. The nearest
+boundary also in the next ones. A query searches the lists whose distance is
+within a ratio of the nearest. Which ratio reaches nearly all true neighbours
+depends on the vectors, so it is measured: some queries are compared with every
+row, and the ratio is set by where their neighbours are stored. The nearest
 lists are searched first: what they hold sets the score that a vector of any
 other list must reach, so few vectors leave those lists at any size of the table.
 Long lists and the queries of popular ones are dealt into blocks, so no task
@@ -22,27 +23,27 @@ from pyspark.sql import functions as F
 
 from starmart.session import materialize
 
-#: Vectors on which centroids and the ratio are fitted, at least; large tables take ``SAMPLE_PER_LIST`` for each list.
+#: Vectors on which centroids are fitted, at least; large tables take ``SAMPLE_PER_LIST`` for each list.
 SAMPLE = 4096
 SAMPLE_PER_LIST = 16
 REPLICAS = 3
 #: A vector is also stored in lists up to this much farther than its nearest.
 BOUNDARY = 1.08
-#: Share of the sample's true neighbours that the chosen lists must hold.
+#: Queries that are compared with every row to set the ratio.
+PROBES = 128
+#: Share of the true neighbours of these queries that the chosen lists must hold.
 REACH = 0.97
 #: Lists of each query that are searched before the others.
 FIRST_LISTS = 4
 #: Vectors, and queries, that meet in one group.
 BLOCK = 4096
-GRAPH_DEGREE = 16
 
 
 @dataclass
 class Index:
-    """Centroids with their graph, about how many vectors each list holds, and the ratio of distances within which lists are searched."""
+    """Centroids, about how many vectors each list holds, and the ratio of distances within which lists are searched."""
 
     centroids: np.ndarray
-    graph: np.ndarray
     held: np.ndarray
     longest: float
     ratio: float
@@ -61,30 +62,22 @@ class Index:
             lists += [row[own <= own[0] * BOUNDARY + 1e-12] for row, own in zip(nearest, near, strict=True)]
         return lists
 
-    def search_lists(self, query: np.ndarray, neighbours: int) -> np.ndarray:
-        """The lists to search, nearest first: a walk from a few centroids to ever nearer ones, then on to all within the ratio.
-
-        If these hold few vectors, the next nearest are searched as well.
-        """
-        seen = np.zeros(len(self.centroids), bool)
-        away = np.full(len(self.centroids), np.inf)
-        front = np.arange(0, len(seen), max(1, len(seen) // 8))
-        while len(front):
-            seen[front] = True
-            away[front] = distances(query[None], self.centroids[front])[0]
-            reach = away.min() * self.ratio + 1e-12
-            good = front[away[front] <= reach * 1.05]
-            good = good if len(good) else np.array([away.argmin()]) if away.argmin() in front else good
-            front = np.unique(self.graph[good])
-            front = front[~seen[front]]
-        near = np.flatnonzero(away <= away.min() * self.ratio + 1e-12)
+    def distances_from(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """Distances of all centroids from the direction of each query, some queries at a time."""
+        units = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        return distances_in_parts(np.hstack([units, np.zeros((len(units), 1))]), self.centroids)
+
+    def search_lists(self, queries: np.ndarray, neighbours: int) -> list[np.ndarray]:
+        """The lists that each query searches, nearest first: all within the ratio, and more if these hold few vectors."""
         # A vector is counted once in each of the lists that store it.
         enough = REPLICAS * (neighbours + 1)
-        if self.held[near].sum() < enough:
-            away = distances(query[None], self.centroids)[0]
-            order = np.argsort(away)
-            near = order[: int(np.searchsorted(np.cumsum(self.held[order]), enough)) + 1]
-        return near[np.argsort(away[near], kind="stable")]
+        lists = []
+        for away in self.distances_from(queries):
+            for own, order in zip(away, np.argsort(away, axis=1, kind="stable"), strict=True):
+                within = int(np.searchsorted(own[order], own[order[0]] * self.ratio + 1e-12, "right"))
+                filled = int(np.searchsorted(np.cumsum(self.held[order]), enough)) + 1
+                lists.append(order[: max(within, filled)])
+        return lists
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -110,8 +103,37 @@ def balanced_centroids(points: np.ndarray, count: int, rounds: int = 12, seed: i
     return centroids
 
 
-def fit(vectors: DataFrame, neighbours: int) -> Index | None:
-    """Fit the index on a sample drawn by hash; None for an empty table.
+def true_neighbours(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest rows of a few ``queries`` among all ``vectors``: positions of the queries, and a found vector for each.
+
+    Every task keeps only the best of its rows.
+    """
+
+    def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = np.zeros((len(queries), 0))
+        kept = np.zeros((len(queries), 0, queries.shape[1]))
+        for batch in batches:
+            if batch.num_rows:
+                own = _matrix(batch.column(1))
+                new = queries @ own.T
+                new[ids[:, None] == batch.column(0).to_numpy()] = -np.inf
+                top = np.argsort(-new, axis=1)[:, :neighbours]
+                scores = np.hstack([scores, np.take_along_axis(new, top, 1)])
+                kept = np.concatenate([kept, own[top]], axis=1)
+                top = np.argsort(-scores, axis=1)[:, :neighbours]
+                scores, kept = np.take_along_axis(scores, top, 1), np.take_along_axis(kept, top[:, :, None], 1)
+        query, place = np.nonzero(scores > -np.inf)
+        found = pa.array(list(kept[query, place]), pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(scores[query, place]), found], ["query", "score", "vec"])
+
+    best = Window.partitionBy("query").orderBy(F.desc("score"))
+    found = vectors.select("vec_id", "vec").mapInArrow(best_of_task, "query long, score double, vec array<double>")
+    rows = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours).select("query", "vec").toArrow()
+    return rows["query"].to_numpy(), _matrix(rows["vec"].combine_chunks()) if len(rows) else queries[:0]
+
+
+def fit(vectors: DataFrame, queries: DataFrame, neighbours: int) -> Index | None:
+    """Fit the index on samples drawn by hash; None for an empty table.
 
     The number of lists, and with it the sample, grows with the square root of
     the table: a billion vectors make 7,900 lists from a sample of 126,000.
@@ -120,24 +142,24 @@ def fit(vectors: DataFrame, neighbours: int) -> Index | None:
     if not total:
         return None
     lists = max(1, round(total**0.5 / 4))
-    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(SAMPLE, SAMPLE_PER_LIST * lists)).select("vec").toArrow()
-    index = Index(np.zeros((0, 1)), np.zeros((0, 1), int), np.zeros(0), longest, 1.0)
-    points = index.lifted(_matrix(rows["vec"].combine_chunks()))
-    index.centroids = balanced_centroids(points, lists)
-    index.graph = np.concatenate([np.argsort(away, axis=1)[:, : GRAPH_DEGREE + 1] for away in distances_in_parts(index.centroids, index.centroids)])
-
-    # The ratio at which the sample's own neighbours lie in the lists searched.
-    points = points[:SAMPLE]
-    queries = points[:256].copy()
-    queries[:, -1] = 0
-    queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-300)
-    k = max(1, min(neighbours * len(points) // total, neighbours, len(points) - 1))
-    near = np.argsort(-(queries @ points.T), axis=1)[:, 1 : k + 1]
-    away = distances(queries, index.centroids)
-    stored = index.lists_of(points[:, :-1] * longest)
-    index.held = np.bincount(np.concatenate(stored), minlength=len(index.centroids)) * (total / len(points))
-    needed = [away[q, stored[v]].min() / max(away[q].min(), 1e-12) for q in range(len(queries)) for v in near[q]]
-    index.ratio = float(np.quantile(needed, REACH)) if needed else 1.0
+
+    def sample(rows: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+        drawn = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count).select("vec_id", "vec").toArrow()
+        return drawn["vec_id"].to_numpy(), _matrix(drawn["vec"].combine_chunks()) if len(drawn) else np.zeros((0, 1))
+
+    _, points = sample(vectors, max(SAMPLE, SAMPLE_PER_LIST * lists))
+    index = Index(np.zeros((0, 1)), np.zeros(0), longest, 1.0)
+    index.centroids = balanced_centroids(index.lifted(points), lists)
+    stored = index.lists_of(points[:SAMPLE])
+    index.held = np.bincount(np.concatenate(stored), minlength=len(index.centroids)) * (total / len(stored))
+
+    # The ratio at which the true neighbours of some queries lie in the lists searched.
+    ids, probes = sample(queries, PROBES)
+    if len(probes):
+        asked, near = true_neighbours(vectors, ids, probes, neighbours)
+        away = np.concatenate(list(index.distances_from(probes)))
+        needed = [away[q, own].min() / max(away[q].min(), 1e-12) for q, own in zip(asked, index.lists_of(near), strict=True)]
+        index.ratio = float(np.quantile(needed, REACH, method="higher")) if needed else 1.0
     return index
 
 
@@ -195,7 +217,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20) -> Dat
     vector, at their best score. An empty table gives no rows.
     """
     spark = vectors.sparkSession
-    index = fit(vectors, neighbours)
+    index = fit(vectors, queries, neighbours)
     if index is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     shared = spark.sparkContext.broadcast(index)
@@ -210,9 +232,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 20) -> Dat
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                own = _matrix(batch.column(1))
-                units = np.hstack([own / np.linalg.norm(own, axis=1, keepdims=True), np.zeros((len(own), 1))])
-                lists = pa.array([shared.value.search_lists(q, neighbours) for q in units], pa.list_(pa.int64()))
+                lists = pa.array(shared.value.search_lists(_matrix(batch.column(1)), neighbours), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["query_id", "vec", "lists"])
 
     def blocks(lists: DataFrame) -> Column:

@@ -149,6 +149,17 @@ def test_vector_search_finds_nearly_all_neighbours(spark):
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_vector_search_finds_neighbours_among_very_unequal_lengths(spark):
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(8000, 32)) * rng.lognormal(0, 1, (8000, 1))
+    vectors = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, vec array<double>")
+    found = neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0")).select("query_id", "vec_id").collect()
+    scores = points[::20] @ points.T
+    scores[np.arange(400), np.arange(0, 8000, 20)] = -np.inf
+    true = {(20 * q, int(v)) for q, own in enumerate(np.argsort(-scores, axis=1)[:, :20]) for v in own}
+    assert len(true & {tuple(r) for r in found}) >= 0.95 * len(true)
+
+
 def test_vector_search_in_blocks_with_repeated_rows(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 16)
     monkeypatch.setattr(neighbours, "REACH", 1.0)
