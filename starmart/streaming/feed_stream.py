@@ -36,12 +36,19 @@ ARRIVALS_TABLE = "arrivals"
 
 
 def feed_file_stream(
-    spark: SparkSession, feed_root: str, schema: StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession, feed_root: str, schema: StructType, max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Rows of readable files under ``feed_root`` as a stream, oldest files first."""
+    """Rows of readable files under ``feed_root`` as a stream, oldest files first.
+
+    A batch may be bounded by files or by bytes, not by both. Feeds of many
+    small files need bytes, as every batch costs about the same time.
+    """
     reader = spark.readStream.format("parquet").schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.load(f"{feed_root.rstrip('/')}/{READABLE_GLOB}")
 
 
@@ -52,10 +59,11 @@ def ingest_feed_stream(
     sink: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> None:
     """Append every file that arrived since the last run to ``sink``, then stop."""
     query = (
-        feed_file_stream(spark, feed_root, schema, max_files_per_trigger)
+        feed_file_stream(spark, feed_root, schema, max_files_per_trigger, max_bytes_per_trigger)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
