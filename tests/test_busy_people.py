@@ -35,3 +35,15 @@ def test_credits_of_a_busy_person_do_not_meet_in_one_task(spark, shuffled, monke
     assert sorted({r.nb_primaryname for r in rows if r.tp_nconst}) == ["A", "B"]
     assert len({r.task for r in rows if r.tp_nconst}) > 1
     assert len({r.task for r in rows if not r.tp_nconst}) > 1
+
+
+def test_member_rows_hold_no_texts_of_their_titles(spark):
+    titles = [("tt1", "movie", "Long name", None, 0, 2000, None, 90.0, genre) for genre in ("Drama", "Crime", "Crime")]
+    tables = [
+        spark.createDataFrame(rows, FEED_SCHEMAS[feed])
+        for rows, feed in ((titles, "title_basics"), ([("tt1", 1, "nm1", "actor", None)], "title_principals"),
+                           ([("nm1", "A", 1950, None, None)], "name_basics"))
+    ]
+    rows = star.member_rows(*tables)
+    assert {c for c in rows.columns if c.startswith("tb_")} == {"tb_tconst", "tb_row"}
+    assert rows.count() == rows.distinct().count() == 2
